@@ -118,8 +118,8 @@ TELEMETRY_QUALITY_REPORT = """WITH p AS (
          contains(_measurement, 'EV_FAULT') OR contains(_measurement, 'MEASUREMENT') AS relevant,
          contains(_measurement, 'EV_FAULT_') AS is_fault
   FROM telemetry_points),
-d AS (SELECT device, count(*) AS n_distinct FROM (SELECT DISTINCT * FROM telemetry_points) t
-      GROUP BY split_part(ns, '.', 1) AS device)
+d AS (SELECT split_part(ns, '.', 1) AS device, count(*) AS n_distinct
+      FROM (SELECT DISTINCT * FROM telemetry_points) t GROUP BY 1)
 SELECT p.device,
        count(*) AS n_points,
        count(*) FILTER (WHERE relevant) AS n_relevant,
