@@ -104,7 +104,7 @@ def windows_from_features(features: DataFrame, spark: SparkSession) -> DataFrame
     windows = W.sliding_windows(features, step=1).join(split, ["device", "episode"])
     path = scratch_path(spark, "windows")
     window_store.write_windows(windows, path)
-    return window_store.read_windows(spark, path)
+    return window_store.read_windows(spark, path, windows.schema)
 
 
 def training_windows(spark: SparkSession, root: str) -> DataFrame:
