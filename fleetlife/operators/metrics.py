@@ -212,7 +212,7 @@ def bootstrap_ratios(preds: DataFrame, keys: list[str], n_boot: int = N_BOOT, se
     draws = resamples.select("band", "b", "n", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("j")).select(
         "band",
         "b",
-        (F.floor(C.seeded_unit(seed, F.col("band"), F.col("b"), F.col("j")) * F.col("n")) + 1).cast("long").alias("pos"),
+        (F.floor(C.fast_unit(seed, F.col("band"), F.col("b"), F.col("j")) * F.col("n")) + 1).cast("long").alias("pos"),
     )
     means = draws.join(positioned, ["band", "pos"]).groupBy("band", "b").agg(F.avg("r").alias("m"))
     return _complete_bands(_ratios(means), counts.select("band", "n"), spark)
@@ -241,7 +241,7 @@ def bootstrap_ratios_poisson(preds: DataFrame, keys: list[str], n_boot: int = N_
     spark = preds.sparkSession
     rows = _band_rows(preds, keys)
     counts = rows.groupBy("band").agg(F.count(F.lit(1)).alias("n"))
-    u = C.seeded_unit(seed, F.col("b"), *[F.col(k) for k in keys])
+    u = C.fast_unit(seed, F.col("b"), *[F.col(k) for k in keys])
     weighted = rows.select("band", "r", *keys, F.explode(F.sequence(F.lit(1), F.lit(n_boot))).alias("b")).withColumn(
         "w", poisson_one(u)
     )
