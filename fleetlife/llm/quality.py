@@ -248,8 +248,9 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Without labels only the base rules reject: fewer than 10 words, or over 20 % of the words in repeated windows.
     """
     known = labels.where(F.col("doc_id").isNotNull()).select("doc_id", "quality").dropDuplicates(["doc_id"])
-    labelled = with_measures(docs.select("doc_id", "text").join(known, "doc_id")).select("measures", "quality")
-    return apply_cutoffs(with_measures(docs), choose_cutoffs(labelled))
+    # Measured before the join, so that no text is shuffled.
+    measured = with_measures(docs.select("doc_id", "text")).select("doc_id", "measures")
+    return apply_cutoffs(with_measures(docs), choose_cutoffs(measured.join(known, "doc_id")))
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -127,3 +128,8 @@ def encode_documents(encoder: WordCachedEncoder, texts: Sequence[str | None]) ->
             for end, length in zip(ends, lengths, strict=True):
                 yield np.append(ids[end - length : end], np.uint32(END_ID)).astype("<u4")
             group, chars = [], 0
+
+
+def crc32_of(ids: np.ndarray) -> int:
+    """Unsigned CRC-32 of ids as little-endian unsigned 32-bit integers."""
+    return zlib.crc32(np.ascontiguousarray(ids, "<u4"))
