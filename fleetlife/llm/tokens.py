@@ -17,7 +17,11 @@ import numpy as np
 
 END_ID = 2
 #: Cached parts per worker; the cache starts again when it is full, which costs time but changes no id.
-CACHE_PARTS = 400_000
+CACHE_PARTS = 250_000
+#: Parts encoded in one call; the tokenizer needs some hundred bytes of memory for each token of a call.
+PARTS_PER_CALL = 8192
+#: Characters of the texts that are encoded together.
+GROUP_CHARS = 500_000
 
 _ODD_SPACE = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S)(?= )")
@@ -82,11 +86,13 @@ class WordCachedEncoder:
         self._length = np.empty(0, np.int64)
 
     def _learn(self, parts: list[str]) -> None:
-        """Encode the parts in runs that start at each part without a leading space, and cut the ids at their ends."""
-        heads = [i for i, part in enumerate(parts) if part[0] != " "]
-        runs = ["".join(parts[i:j]) for i, j in zip([0, *heads], [*heads, len(parts)], strict=True)]
-        encodings = self._tokenizer.encode_batch_fast(runs, add_special_tokens=False)
-        ids = np.concatenate([np.array(x.ids, np.uint32) for x in encodings])
+        """Encode the parts in runs, new ones from each part without a leading space, and cut the ids at their ends."""
+        starts = [i for i, part in enumerate(parts) if i % PARTS_PER_CALL == 0 or part[0] != " "]
+        found = []
+        for i, j in zip(starts, [*starts[1:], len(parts)], strict=True):
+            encoding = self._tokenizer.encode_batch_fast(["".join(parts[i:j])], add_special_tokens=False)[0]
+            found.append(np.array(encoding.ids, np.uint32))
+        ids = np.concatenate(found)
         ends = np.cumsum(np.fromiter((len(x) if x.isascii() else len(x.encode()) for x in parts), np.int64, len(parts)))
         cuts = np.searchsorted(np.cumsum(self._token_bytes[ids]), ends) + 1
         self._start = np.concatenate([self._start, len(self._ids) + np.append(0, cuts[:-1])])
@@ -122,7 +128,7 @@ def encode_documents(encoder: WordCachedEncoder, texts: Sequence[str | None]) ->
     for i, text in enumerate(texts):
         group.append(text)
         chars += len(text) if text else 0
-        if chars >= 2_000_000 or i == len(texts) - 1:
+        if chars >= GROUP_CHARS or i == len(texts) - 1:
             ids, lengths = encoder.encode(group)
             ends = np.cumsum(lengths)
             for end, length in zip(ends, lengths, strict=True):
