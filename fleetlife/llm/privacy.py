@@ -16,7 +16,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.session import scratch_path
@@ -129,76 +129,80 @@ def revealing_terms(
 
     spark = docs.sparkSession
     seen = docs.select(F.col("text").cast("string")).mapInPandas(contexts, "value string, term string, context string")
-    pairs = seen.distinct().groupBy("value", "term").agg(F.count("*").alias("together"))
-    # Stored, so that Spark knows its size when it chooses how to join it with all words.
-    path = scratch_path(spark, "privacy-terms")
-    pairs.where(F.col("together") >= least_contexts).write.parquet(path)
-    pairs = spark.read.schema("value string, term string, together long").parquet(path)
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{3,})"), F.lit(1)))
-    used = docs.select(F.explode(words).alias("term")).join(pairs.select("term").distinct(), "term")
-    frequency = used.groupBy("term").agg(F.count("*").alias("documents"))
+    seen = seen.distinct().checkpoint()
+    pairs = seen.groupBy("value", "term").agg(F.count("*").alias("together")).where(F.col("together") >= least_contexts)
+    around = seen.groupBy("term").agg(F.count("*").alias("around"))
     # The value occurs at least as often as its most frequent companion.
     values = pairs.groupBy("value").agg(F.max("together").alias("times"))
     total = F.lit(float(max(docs.count(), 2)))
-    mutual = F.log(total * F.col("together") / (F.col("times") * F.greatest("documents", "together")))
-    disclosure = mutual / F.greatest(F.log(total / F.col("times")), F.lit(1e-9))
-    return (
-        pairs.join(frequency, "term").join(values, "value").select("value", "term", disclosure.alias("disclosure"))
-        .where(F.col("disclosure") > max_disclosure)
-    )
-
 
-def with_personal_spans(docs: DataFrame, revealing: DataFrame) -> DataFrame:
-    """Add ``spans``, an array of (start, end, kind): personal data, and words that reveal it where it occurs.
+    def disclosure(frequency: Column) -> Column:
+        mutual = F.log(total * F.col("together") / (F.col("times") * frequency))
+        return mutual / F.greatest(F.log(total / F.col("times")), F.lit(1e-9))
 
-    ``revealing`` has the pairs (value, term); they are handed out in parts of bounded size, one pass each. Other
-    columns stay; an earlier column ``spans`` is replaced.
-    """
-    base = F.udf(returnType="array<struct<start:int,end:int,kind:string>>", useArrow=True)(personal_spans)
-    found = docs.withColumn("spans", base(F.col("text").cast("string")))
-    n_pairs = revealing.count()
-    parts = -(-n_pairs // PAIRS_PER_PASS)
-    for part in range(parts):
-        rows = revealing.where(F.pmod(F.xxhash64("value"), F.lit(parts)) == part).select("value", "term").collect()
-        terms: dict[str, set[str]] = {}
-        for value, term in rows:
-            terms.setdefault(value, set()).add(term)
+    # A word that stands with many values, as every common word does, is ruled out before documents are searched for it.
+    # Stored, so that Spark knows the size of what is left when it chooses how to join it with all words.
+    path = scratch_path(spark, "privacy-terms")
+    likely = pairs.join(values, "value").join(around, "term").where(disclosure(F.col("around")) > max_disclosure)
+    likely.select("value", "term", "together", "times", "around").write.parquet(path)
+    pairs = spark.read.schema("value string, term string, together long, times long, around long").parquet(path)
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{3,})"), F.lit(1)))
+    used = docs.select(F.explode(words).alias("term")).join(pairs.select("term").distinct(), "term")
+    frequency = used.groupBy("term").agg(F.count("*").alias("documents"))
+    share = disclosure(F.greatest("documents", "around"))
+    return pairs.join(frequency, "term").select("value", "term", share.alias("disclosure")).where(
+        F.col("disclosure") > max_disclosure
+    )
 
-        def more(text: str | None, spans: list, terms: dict[str, set[str]] = terms) -> list[Span]:
-            spans = [(x["start"], x["end"], x["kind"]) for x in spans]
-            if not text or not spans:
-                return spans
-            told = set().union(*(terms.get(value_of(text, x), ()) for x in spans if x[2] != TERM))
-            if told:
-                taken = covered(spans)
-                for match in _WORD.finditer(text):
-                    if match[0].lower() in told and not any(a < match.end() and match.start() < b for a, b, _ in taken):
-                        spans.append((*match.span(), TERM))
-            return sorted(spans, key=lambda x: (x[0], (*KINDS, TERM).index(x[2])))
 
-        add = F.udf(more, "array<struct<start:int,end:int,kind:string>>", useArrow=True)
-        found = found.withColumn("spans", add(F.col("text").cast("string"), "spans"))
-    return found
+def spans_with_terms(text: str | None, found: list | None, terms: dict[str, set[str]]) -> list[Span]:
+    """Personal data in a text, or the spans ``found`` before, and the words that reveal a value which the text holds."""
+    spans = personal_spans(text) if found is None else [(x["start"], x["end"], x["kind"]) for x in found]
+    told = set().union(*(terms.get(value_of(text, x), ()) for x in spans if x[2] != TERM)) if terms else set()
+    if told:
+        taken = covered(spans)
+        for match in _WORD.finditer(text):
+            if match[0].lower() in told and not any(a < match.end() and match.start() < b for a, b, _ in taken):
+                spans.append((*match.span(), TERM))
+    return sorted(spans, key=lambda x: (x[0], (*KINDS, TERM).index(x[2])))
 
 
-def mask(text: str | None, spans: list) -> str | None:
+def mask(text: str | None, spans: list[Span]) -> str | None:
     """Replace each span by its kind in square brackets."""
     if not text or not spans:
         return text
     out, done = [], 0
-    for start, end, kind in covered([(x["start"], x["end"], x["kind"]) for x in spans]):
+    for start, end, kind in covered(spans):
         out += [text[done:start], f"[{kind.upper()}]"]
         done = end
     return "".join([*out, text[done:]])
 
 
+def mark(docs: DataFrame, revealing: DataFrame, masked: bool = False) -> DataFrame:
+    """Add ``spans``, an array of (start, end, kind): personal data, and words that reveal it where it occurs.
+
+    With ``masked``, ``text`` is masked instead and no column added. ``revealing`` has the pairs (value, term); they
+    are handed out in parts of bounded size, one pass each, and usually fit one. Other columns stay.
+    """
+    kind = "array<struct<start:int,end:int,kind:string>>"
+    parts = max(1, -(-revealing.count() // PAIRS_PER_PASS))
+    text, spans = F.col("text").cast("string"), F.lit(None).cast(kind)
+    for part in range(parts):
+        terms: dict[str, set[str]] = {}
+        rows = revealing.where(F.pmod(F.xxhash64("value"), F.lit(parts)) == part)
+        for value, term in rows.select("value", "term").collect():
+            terms.setdefault(value, set()).add(term)
+        if masked and part == parts - 1:
+            last = lambda text, found, terms=terms: mask(text, spans_with_terms(text, found, terms))
+            return docs.withColumn("text", F.udf(last, "string", useArrow=True)(text, spans))
+        more = lambda text, found, terms=terms: spans_with_terms(text, found, terms)
+        spans = F.udf(more, kind, useArrow=True)(text, spans)
+    return docs.withColumn("spans", spans)
+
+
 def sanitise(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data and revealing words masked in ``text``; all rows and other columns stay."""
-    # The other columns travel in a struct, so that none of them can clash with ``spans``.
-    rest = [x for x in docs.columns if x != "text"]
-    marked = with_personal_spans(docs.select("text", F.struct(*rest).alias("rest")), revealing_terms(docs))
-    masked = F.udf(mask, "string", useArrow=True)(F.col("text").cast("string"), "spans")
-    return marked.select(masked.alias("text"), "rest").select("text", "rest.*").select(docs.columns)
+    return mark(docs, revealing_terms(docs), masked=True)
 
 
 def personal_data_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -209,7 +213,7 @@ def personal_data_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     count = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
     base = F.filter("spans", lambda x: x["kind"] != TERM)
-    return with_personal_spans(docs, revealing_terms(docs)).select(
+    return mark(docs, revealing_terms(docs)).select(
         "doc_id",
         *map(count, KINDS),
         F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
