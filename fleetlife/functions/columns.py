@@ -108,16 +108,6 @@ def seeded_unit(seed: int, *keys: Column) -> Column:
     return F.conv(digits, 16, 10).cast("double") / F.lit(float(16**15))
 
 
-def fast_unit(seed: int, *keys: Column) -> Column:
-    """A repeatable number in [0, 1) from a seed and key columns, via the JVM's ``xxhash64``.
-
-    Much cheaper than :func:`seeded_unit` for draws generated per row and
-    resample; it too depends only on the key values.
-    """
-    h = F.xxhash64(F.lit(seed), *keys)
-    return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
-
-
 def seeded_rank_key(seed: int, *keys: Column) -> Column:
     """A repeatable 60-bit integer from a seed and key columns, for ordering draws."""
     text = F.concat_ws(":", F.lit(str(seed)), *[k.cast("string") for k in keys])

@@ -2,24 +2,35 @@
 
 Every function takes a table with ``y`` (true remaining life, seconds) and
 ``p`` (prediction, seconds), plus keys, so each can be checked without a
-trained model. All statistics are aggregations; the bootstrap draws and the
-ranks for the goodness-of-fit statistics are generated and joined as Spark
-jobs, never looped over on the driver.
+trained model. All statistics are aggregations; bootstrap draws and the ranks
+for the goodness-of-fit statistics are made in Spark tasks, never on the
+driver.
 """
 
 from __future__ import annotations
 
 import math
+import sys
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.functions import columns as C
+from fleetlife.functions.columns import BAND_EDGES_S
 from fleetlife.functions.ranking import global_prefix
+from fleetlife.session import checkpoint_root
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BANDS = ("all", "mid", "last")
 LEVELS = (0.1, 0.05, 0.01)
 N_BOOT = 1000
+#: Rows that one task of the exact bootstrap draws from.
+CHUNK_ROWS = 50_000
 SEED = 7
 # Loss weights and their thresholds (seconds): late over-prediction in the
 # last hour, and large misses in the middle and long horizons.
@@ -30,7 +41,7 @@ MID_TOLERANCE_S, LONG_TOLERANCE_S = 600.0, 1200.0
 def in_band(band: str, y: Column | None = None) -> Column:
     """Evaluation bands: 'mid' is 3600 <= y <= 10800 and 'last' y <= 3600, so 3600 is in both."""
     y = F.col("y") if y is None else y
-    mid, long = C.BAND_EDGES_S
+    mid, long = BAND_EDGES_S
     if band == "all":
         return F.lit(True)
     if band == "mid":
@@ -40,7 +51,7 @@ def in_band(band: str, y: Column | None = None) -> Column:
 
 def loss_weight(y: Column, p: Column) -> Column:
     e = p - y
-    mid, long = C.BAND_EDGES_S
+    mid, long = BAND_EDGES_S
     return (
         F.when((e > 0) & (y <= F.lit(mid)), F.lit(LATE_WEIGHT))
         .when((F.abs(e) > F.lit(MID_TOLERANCE_S)) & (y > F.lit(mid)) & (y <= F.lit(long)), F.lit(MID_WEIGHT))
@@ -149,12 +160,6 @@ def candidate_report(preds: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- bootstrap
 
 
-def _band_rows(preds: DataFrame, keys: list[str]) -> DataFrame:
-    """Residual ``r = y - p`` once per band the row belongs to."""
-    bands = F.filter(F.array(*[F.when(in_band(b), F.lit(b)) for b in BANDS]), lambda b: b.isNotNull())
-    return preds.select(*keys, (F.col("y") - F.col("p")).alias("r"), F.explode(bands).alias("band"))
-
-
 def _ratios(means: DataFrame, levels=LEVELS) -> DataFrame:
     """Per band and level: percentile bounds of the resample means divided by the mean of those means."""
     qs = sorted({q for a in levels for q in (a / 2, 1 - a / 2)})
@@ -191,62 +196,91 @@ def _complete_bands(ratios: DataFrame, counts: DataFrame, spark: SparkSession, l
     )
 
 
+def _masks(y: np.ndarray) -> dict[str, np.ndarray]:
+    """Rows of each evaluation band."""
+    mid, long = BAND_EDGES_S
+    return {"all": np.ones(len(y), bool), "mid": (y >= mid) & (y <= long), "last": y <= mid}
+
+
 def bootstrap_ratios(preds: DataFrame, keys: list[str], n_boot: int = N_BOOT, seed: int = SEED) -> DataFrame:
     """Exact bootstrap of the mean residual per band, as range ratios.
 
-    Each of ``n_boot`` resamples draws n positions with replacement from a
-    seeded hash; the draws are generated in parallel per (band, resample),
-    joined to the ranked residuals and averaged. The work is n_boot x n rows
-    per band; :func:`bootstrap_ratios_poisson` avoids the join for very
-    large n.
+    Rows are dealt to chunks by a hash of their keys. Each resample's n draws are first divided among the chunks, by
+    a multinomial draw over the chunks' sizes, and each chunk then draws its part from its own rows. Together that is
+    drawing n rows with replacement, yet a chunk returns nothing but one sum per band and resample.
     """
     spark = preds.sparkSession
-    rows = _band_rows(preds, keys)
-    order = [F.col("band").asc(), *[F.col(k).asc() for k in keys]]
-    ranked = global_prefix(rows, order, name="_rank")
-    counts = ranked.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("_rank").alias("_first"))
-    positioned = ranked.join(counts, "band").select("band", (F.col("_rank") - F.col("_first") + 1).alias("pos"), "r")
-    resamples = counts.select("band", "n", F.explode(F.sequence(F.lit(1), F.lit(n_boot))).alias("b")).repartition(
-        "band", "b"
-    )
-    draws = resamples.select("band", "b", "n", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("j")).select(
-        "band",
-        "b",
-        (F.floor(C.fast_unit(seed, F.col("band"), F.col("b"), F.col("j")) * F.col("n")) + 1).cast("long").alias("pos"),
-    )
-    means = draws.join(positioned, ["band", "pos"]).groupBy("band", "b").agg(F.avg("r").alias("m"))
-    return _complete_bands(_ratios(means), counts.select("band", "n"), spark)
+    rows = preds.select(*keys, F.col("y").cast("double"), (F.col("y") - F.col("p")).cast("double").alias("r")).where("r is not null")
+    chunks = max(1, -(-rows.count() // CHUNK_ROWS))
+    rows = rows.withColumn("_chunk", F.pmod(F.xxhash64(*keys), F.lit(chunks)).cast("int"))
+    counted = rows.groupBy("_chunk").agg(*(F.count(F.when(in_band(b), 1)).alias(b) for b in BANDS)).orderBy("_chunk").collect()
+    number = {row["_chunk"]: i for i, row in enumerate(counted)}
+    sizes = {band: np.array([row[band] for row in counted], float) for band in BANDS}
+
+    def draw(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(keys)
+        chunk, r, out = number[int(rows["_chunk"].iloc[0])], rows["r"].to_numpy(), []
+        for k, (band, mask) in enumerate(_masks(rows["y"].to_numpy()).items()):
+            own, n = r[mask], int(sizes[band].sum())
+            if not len(own):
+                continue
+            for b in range(n_boot):
+                # The division is the same in every chunk, as it is drawn from the same seed.
+                part = np.random.default_rng([seed, k, b]).multinomial(n, sizes[band] / n)[chunk]
+                drawn = np.random.default_rng([seed, k, b, chunk]).integers(0, len(own), part)
+                out.append((band, b, own[drawn].sum() / n))
+        return pd.DataFrame(out, columns=["band", "b", "m"])
+
+    means = rows.groupBy("_chunk").applyInPandas(draw, "band string, b int, m double").groupBy("band", "b").agg(F.sum("m").alias("m"))
+    counts = spark.createDataFrame([(band, int(sizes[band].sum())) for band in BANDS], "band string, n long")
+    return _complete_bands(_ratios(means), counts, spark)
+
+
+def poisson_one(u: np.ndarray) -> np.ndarray:
+    """Poisson(1) counts from uniform numbers, by inverting the distribution until doubles cannot tell it from 1."""
+    terms = [math.exp(-1.0)]
+    while sum(terms) + terms[-1] / len(terms) > sum(terms):
+        terms.append(terms[-1] / len(terms))
+    return np.searchsorted(np.cumsum(terms)[:-1], u, side="right")
 
 
-def poisson_one(u: Column, kmax: int = 12) -> Column:
-    """A Poisson(1) count from a uniform number by inverting the distribution function."""
-    cdf = 0.0
-    expr = F.lit(kmax)
-    steps = []
-    for k in range(kmax):
-        cdf += math.exp(-1.0) / math.factorial(k)
-        steps.append((k, cdf))
-    for k, c in reversed(steps):
-        expr = F.when(u < F.lit(c), F.lit(k)).otherwise(expr)
-    return expr
+def uniform_draws(row: np.ndarray, n: int) -> np.ndarray:
+    """For each row's 64-bit hash, n numbers from 0 to 1 that depend on nothing else (the SplitMix64 sequence)."""
+    z = row[:, None] + np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return ((z ^ (z >> np.uint64(31))) >> np.uint64(11)) * 2.0**-53
 
 
 def bootstrap_ratios_poisson(preds: DataFrame, keys: list[str], n_boot: int = N_BOOT, seed: int = SEED) -> DataFrame:
     """Bootstrap range ratios where each residual gets an independent Poisson(1) weight per resample.
 
-    Every row is expanded over the resamples and the weighted sums are
-    aggregated per (band, resample) with map-side partial aggregation, so no
-    join and no ranking is needed; resamples with total weight 0 are skipped.
+    A row's weights are drawn once, from a hash of its keys, and serve all bands. Each partition returns one weighted
+    sum per band and resample; resamples with total weight 0 are skipped.
     """
     spark = preds.sparkSession
-    rows = _band_rows(preds, keys)
-    counts = rows.groupBy("band").agg(F.count(F.lit(1)).alias("n"))
-    u = C.fast_unit(seed, F.col("b"), *[F.col(k) for k in keys])
-    weighted = rows.select("band", "r", *keys, F.explode(F.sequence(F.lit(1), F.lit(n_boot))).alias("b")).withColumn(
-        "w", poisson_one(u)
-    )
-    sums = weighted.groupBy("band", "b").agg(F.sum(F.col("w") * F.col("r")).alias("_wr"), F.sum("w").alias("_w"))
-    means = sums.where(F.col("_w") > 0).select("band", "b", (F.col("_wr") / F.col("_w")).alias("m"))
+    rows = preds.select(
+        F.col("y").cast("double"), (F.col("y") - F.col("p")).cast("double").alias("r"), F.xxhash64(F.lit(seed), *keys).alias("h")
+    ).where("r is not null")
+
+    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = {band: np.zeros((3, n_boot)) for band in BANDS}
+        for batch in batches:
+            for i in range(0, len(batch), 500):
+                part = batch.iloc[i : i + 500]
+                weights = poisson_one(uniform_draws(part["h"].to_numpy().view(np.uint64), n_boot)).astype(float)
+                r = part["r"].to_numpy()
+                for band, mask in _masks(part["y"].to_numpy()).items():
+                    sums[band] += np.stack([r[mask] @ weights[mask], weights[mask].sum(0), np.full(n_boot, mask.sum())])
+        yield pd.concat(
+            [pd.DataFrame({"band": band, "b": range(n_boot), "wr": x[0], "w": x[1], "n": x[2]}) for band, x in sums.items()]
+        )
+
+    checkpoint_root(spark)
+    sums = rows.mapInPandas(weigh, "band string, b int, wr double, w double, n double").groupBy("band", "b")
+    sums = sums.agg(*(F.sum(x).alias(x) for x in ("wr", "w", "n"))).checkpoint()
+    means = sums.where("w > 0").select("band", "b", (F.col("wr") / F.col("w")).alias("m"))
+    counts = sums.groupBy("band").agg(F.max("n").cast("long").alias("n"))
     return _complete_bands(_ratios(means), counts, spark)
 
 

@@ -53,7 +53,7 @@ def sample_episodes(split: DataFrame, per_split: dict[str, int] | None = None, s
     )
     return (
         split.withColumn("_rn", F.row_number().over(order))
-        .where(F.col("_rn") <= F.greatest(*[F.lit(k) for k in per_split.values()]))
+        .where(F.col("_rn") <= F.lit(max(per_split.values())))
         .where(F.col("_rn") <= limit)
         .select("device", "episode", "split")
     )

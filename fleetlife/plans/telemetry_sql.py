@@ -77,7 +77,7 @@ def _anchor_chain(rows: str, keys: list[str]) -> str:
     """CTEs ``pts``, ``nx``, ``chain`` and ``bucketed`` for the rows of CTE ``rows`` grouped by ``keys``."""
     k = ", ".join(keys)
     on = " AND ".join(f"n.{c} = c.{c}" for c in keys)
-    on_b = " AND ".join(f"a.{c} = r.{c}" for c in keys)
+    on_b = " AND ".join(f"r.{c} = a.{c}" for c in keys)
     return f"""
 pts AS (SELECT DISTINCT {k}, ts FROM {rows}),
 nx AS (SELECT {k}, ts, min(ts) OVER (PARTITION BY {k} ORDER BY ts
@@ -87,7 +87,7 @@ chain({k}, anchor) AS (
   UNION ALL
   SELECT {", ".join(f"n.{c}" for c in keys)}, n.nts FROM chain c JOIN nx n ON {on} AND n.ts = c.anchor WHERE n.nts IS NOT NULL),
 bucketed AS (
-  SELECT r.*, (SELECT max(a.anchor) FROM chain a WHERE {on_b} AND a.anchor <= r.ts) AS bucket_ts FROM {rows} r)"""
+  SELECT r.*, a.anchor AS bucket_ts FROM {rows} r ASOF LEFT JOIN chain a ON {on_b} AND r.ts >= a.anchor)"""
 
 
 DEVICE_BUCKET_MEANS = f"""WITH RECURSIVE {CLASSIFIED_EVENTS_CTE},

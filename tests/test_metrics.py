@@ -1,5 +1,6 @@
 """Metrics on a hand-worked table of targets and predictions, and bootstrap edge cases."""
 
+import numpy as np
 import pytest
 
 from fleetlife.operators import metrics as M
@@ -47,6 +48,27 @@ def test_bootstrap_constant_and_zero_residuals(spark):
     assert got[("all", 0.1)] == (None, None)
 
 
+def test_bootstraps_match_the_normal_approximation(spark):
+    rng = np.random.default_rng(0)
+    y, r = rng.uniform(0, 20000, 20000), rng.normal(200, 500, 20000)
+    rows = [(i, float(a), float(a - b)) for i, (a, b) in enumerate(zip(y, r))]
+    df = spark.createDataFrame(rows, "k long, y double, p double")
+    bands = {"all": y >= 0, "mid": (y >= 3600) & (y <= 10800), "last": y <= 3600}
+    z = {0.1: 1.645, 0.05: 1.96, 0.01: 2.576}
+    for fn in (M.bootstrap_ratios, M.bootstrap_ratios_poisson):
+        for row in fn(df, ["k"]).collect():
+            own = r[bands[row["band"]]]
+            half = z[row["level"]] * own.std() / (len(own) ** 0.5 * abs(own.mean()))
+            assert row["n"] == len(own)
+            assert row["lo_ratio"] == pytest.approx(1 - half, abs=0.3 * half)
+            assert row["hi_ratio"] == pytest.approx(1 + half, abs=0.3 * half)
+
+
+def test_poisson_counts_are_not_capped():
+    assert M.poisson_one(np.array([0.0, 0.5, 1 - 2.0**-53])).tolist()[:2] == [0, 1]
+    assert M.poisson_one(np.array([1 - 2.0**-53]))[0] > 15
+
+
 def test_best_candidate_prefers_lower_last_hour_then_smaller_id(spark):
     rows = [(c, float(y), float(y + d)) for c, d in ((0, 50), (1, 10), (2, 10)) for y in (100, 5000)]
     df = spark.createDataFrame(rows, "candidate long, y double, p double")
