@@ -123,11 +123,16 @@ def episode_rmse(preds: DataFrame) -> DataFrame:
     )
 
 
+def band_metrics(preds: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group of ``keys`` and band: count, RMSE and loss."""
+    return _stack_bands(band_summary(preds, keys), keys, ["n", "rmse", "loss"]).select(
+        *keys, "band", F.col("n").cast("long").alias("n"), "rmse", "loss"
+    )
+
+
 def candidate_metrics(preds: DataFrame) -> DataFrame:
     """Per candidate and band: count, RMSE and loss."""
-    return _stack_bands(band_summary(preds, ["candidate"]), ["candidate"], ["n", "rmse", "loss"]).select(
-        "candidate", "band", F.col("n").cast("long").alias("n"), "rmse", "loss"
-    )
+    return band_metrics(preds, ["candidate"])
 
 
 def best_candidate(preds: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def request_devices(requests: DataFrame, events: DataFrame, file_names: DataFram
     )
 
 
-def request_scoring_windows(
+def request_windows(
     requests: DataFrame, events: DataFrame, code_books: DataFrame, scalers: DataFrame, size: int = 30, width_s: float = 60
 ) -> DataFrame:
     """For each predict request and known trolley, the latest full window of scaled buckets in its period.
@@ -88,5 +88,9 @@ def request_scoring_windows(
     keys = ["request_id", *BUNDLE, "device"]
     means = bucket_means(rows, keys, width_s)
     scaled = scoring_features(means, code_books, scalers, keys)
-    latest = latest_rows(scaled, ["request_id", "device"], size)
-    return latest_matrix(latest, ["request_id", "device"]).select("request_id", "device", "last_ts", "x")
+    return latest_matrix(latest_rows(scaled, keys, size), keys)
+
+
+def request_scoring_windows(requests: DataFrame, events: DataFrame, code_books: DataFrame, scalers: DataFrame) -> DataFrame:
+    """The scoring matrix of each request and known trolley, with the time of its newest bucket."""
+    return request_windows(requests, events, code_books, scalers).select("request_id", "device", "last_ts", "x")
