@@ -85,19 +85,20 @@ def calibration_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def save_and_load_bundle(spark: SparkSession, root: str) -> DataFrame:
-    """Store every bundle twice (the second write replaces the first), load them back and count rows per bundle."""
-    books = code_books(spark, root)
-    ranges = tables.read_table(spark, root, "model_ranges")
-    scalers = tables.read_table(spark, root, "model_scalers")
+    """Store every model twice (the second save replaces the first), load each by id and version, and count its rows."""
+    names = {"codebooks": "n_devices", "ranges": "n_ranges", "scalers": "n_scaler_rows"}
+    given = bundle.Bundle(**{part: tables.read_table(spark, root, f"model_{part}") for part in names})
+    keys = given.codebooks.select(*BUNDLE).union(given.ranges.select(*BUNDLE)).union(given.scalers.select(*BUNDLE)).distinct()
     store = scratch_path(spark, "bundles")
-    for _ in range(2):
-        bundle.save_bundle(store, books, ranges, scalers)
-    counts = [
-        bundle.load_part(spark, store, part).groupBy(*BUNDLE).agg(F.count(F.lit(1)).alias(name))
-        for part, name in (("codebooks", "n_devices"), ("ranges", "n_ranges"), ("scalers", "n_scaler_rows"))
-    ]
-    out = counts[0].join(counts[1], BUNDLE, "full").join(counts[2], BUNDLE, "full")
-    return out.select(*BUNDLE, *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in ("n_devices", "n_ranges", "n_scaler_rows")])
+    counts = None
+    for key in keys.orderBy(*BUNDLE).collect():
+        for _ in range(2):
+            bundle.save_bundle(store, *key, given)
+        loaded = bundle.load_bundle(spark, store, *key, with_weights=False)
+        for part, name in names.items():
+            rows = getattr(loaded, part).select(*BUNDLE, F.lit(name).alias("part"))
+            counts = rows if counts is None else counts.unionByName(rows)
+    return counts.groupBy(*BUNDLE).agg(*[F.count(F.when(F.col("part") == F.lit(n), 1)).alias(n) for n in names.values()])
 
 
 # Reference SQL (DuckDB dialect) of the calibration table, used to test it.
