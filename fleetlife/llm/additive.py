@@ -146,14 +146,19 @@ class AdditiveModel:
         return squash(total)
 
 
+def bin_edges(values: np.ndarray) -> np.ndarray:
+    """Lower edges of all bins but the first; a value that many rows share gets a bin of its own."""
+    edges, times = np.unique(np.quantile(values, np.linspace(0, 1, BINS + 1)), return_counts=True)
+    return np.union1d(edges[1:], np.nextafter(edges[times > 1], np.inf))
+
+
 def train(rows: np.ndarray, good: np.ndarray, rounds: int = ROUNDS, pairs: int = PAIRS) -> AdditiveModel:
     """Fit the tables to labelled rows. Without both labels, every score is the share of good rows, or 0.5 without any."""
     share = (good.sum() + 0.5) / (len(good) + 1)
     model = AdditiveModel(base=float(np.log(share / (1 - share))))
     if good.all() or not good.any():
         return model
-    quantiles = np.quantile(rows, np.linspace(0, 1, BINS + 1)[1:-1], axis=0)
-    model.edges = [np.unique(x) for x in quantiles.T]
+    model.edges = [bin_edges(x) for x in rows.T]
     sizes = [len(x) + 1 for x in model.edges]
     model.single = [np.zeros(n) for n in sizes]
     bins = model.bins(rows)

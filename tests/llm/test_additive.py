@@ -31,6 +31,12 @@ def test_score_is_the_sum_of_its_tables():
         assert score == pytest.approx(1 / (1 + np.exp(-total)))
 
 
+def test_values_that_many_rows_share_have_their_own_bins():
+    edges = additive.bin_edges(np.concatenate([np.zeros(500), np.linspace(0.001, 0.999, 300), np.ones(200)]))
+    bins = np.searchsorted(edges, [0, 0.001, 0.999, 1], side="right")
+    assert len(set(bins)) == 4
+
+
 def test_pair_tree_equals_trying_every_cut():
     rng = np.random.default_rng(6)
     slope, weight = rng.normal(size=(5, 4)), rng.random((5, 4)) + 1
