@@ -13,6 +13,7 @@ exactly one cycle, so all counts are exact.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import count
@@ -137,13 +138,15 @@ def count_block(
 
 def scan_shard(blocks: DataFrame, since: np.ndarray, scan: int, shards: int) -> DataFrame:
     """Counts of one scan, by block; ``since`` is sent to each worker, and its size does not depend on the corpus."""
-    table = blocks.sparkSession.sparkContext.broadcast(since)
+    # Mostly unused entries, so packed it takes little room on the workers' disks.
+    packed = blocks.sparkSession.sparkContext.broadcast(zlib.compress(since, 1))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.frombuffer(zlib.decompress(packed.value), np.uint8)
         for batch in batches:
             for lang, codes, vocabulary in zip(*batch.columns, strict=True):
                 codes = np.frombuffer(codes.as_buffer(), np.int32)
-                for phrases, words, bucket, n in count_block(lang.as_py(), codes, vocabulary.as_py(), table.value, scan, shards):
+                for phrases, words, bucket, n in count_block(lang.as_py(), codes, vocabulary.as_py(), table, scan, shards):
                     for i in range(0, len(phrases), ROWS_PER_BATCH):
                         part = slice(i, i + ROWS_PER_BATCH)
                         size = len(phrases[part])
