@@ -16,8 +16,8 @@ from fleetlife.functions import columns as C
 EVENT_COLUMNS = ["device", "ts", "kind", "signal", "value"]
 
 
-def classified_events(points: DataFrame) -> DataFrame:
-    """Keep fault and measurement points and type them.
+def classified_events(points: DataFrame, *extra: Column) -> DataFrame:
+    """Keep fault and measurement points and type them; ``extra`` columns of the points are kept beside.
 
     The filter is a pair of substring tests on ``_measurement`` and reaches
     the Parquet scan as a pushed-down predicate; only four raw columns are read.
@@ -30,6 +30,7 @@ def classified_events(points: DataFrame) -> DataFrame:
         C.event_kind(m).alias("kind"),
         C.event_signal(m).alias("signal"),
         C.nan_to_null(F.col("_value")).alias("value"),
+        *extra,
     )
 
 
