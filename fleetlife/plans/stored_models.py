@@ -22,9 +22,11 @@ BUNDLE = FT.BUNDLE
 EPISODE = [*BUNDLE, "device", "episode"]
 
 
-def _books_with_weights(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Code books of the models whose networks are stored, and those networks."""
+def _books_with_weights(spark: SparkSession, root: str, wanted: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Code books of the models whose networks are stored, and those networks; only of ``wanted`` models, if given."""
     weights = tables.read_table(spark, root, "model_weights")
+    if wanted is not None:
+        weights = weights.join(wanted.select(*BUNDLE).distinct(), BUNDLE, "left_semi")
     books = tables.read_table(spark, root, "model_codebooks")
     return books.join(weights.select(*BUNDLE).distinct(), BUNDLE, "left_semi"), weights
 
@@ -48,10 +50,10 @@ def predict_fleet(spark: SparkSession, root: str) -> DataFrame:
 def request_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Answers to all predict requests: remaining life and ranges per requested trolley that the model knows."""
     ensure_utc(spark)
-    books, weights = _books_with_weights(spark, root)
     columns = ["request_id", *BUNDLE, "trolley_ids", "start_ts", "end_ts"]
     jobs = tables.read_table(spark, root, "job_requests").where(F.col("route") == F.lit("predict")).select(*columns)
     requests = jobs.unionByName(tables.read_table(spark, root, "predict_requests").select(*columns))
+    books, weights = _books_with_weights(spark, root, requests)
     requests = requests.withColumns({"route": F.lit("predict"), "csv_no_influx": F.lit(None).cast("string")})
     windows = R.request_windows(requests, events(spark, root), books, tables.read_table(spark, root, "model_scalers"))
     keys = ["request_id", "device", "last_ts"]

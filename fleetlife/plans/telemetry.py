@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlife.functions import columns as C
 from fleetlife.operators import buckets as B
+from fleetlife.operators import consistency
 from fleetlife.operators import events as E
 from fleetlife.operators import quality as Q
 from fleetlife.session import ensure_utc
@@ -96,6 +97,11 @@ def episode_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return B.episode_quality_report(events(spark, root))
 
 
+def episode_bucket_shortcut_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per episode: do its buckets cut from the trolley's buckets equal those made from its own rows?"""
+    return consistency.episode_bucket_check(events(spark, root))
+
+
 def telemetry_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per trolley: a data-quality profile of its raw points."""
     ensure_utc(spark)
@@ -112,6 +118,3 @@ def filter_devices(spark: SparkSession, root: str) -> DataFrame:
     """Typed events of the trolleys each train request names."""
     requests = tables.read_table(spark, root, "job_requests")
     return E.filter_devices(events(spark, root), requests)
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"annotations", "C", "F"}]

@@ -7,6 +7,7 @@ range, scaler, split size) are read from them before the final plan runs.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,9 +47,32 @@ def training_data(spark: SparkSession, root: str) -> TrainingData:
     return training_data_from_events(events(spark, root))
 
 
-def prepare_training_features(spark: SparkSession, root: str) -> DataFrame:
-    """Scaled, labelled feature rows of every episode long enough to train on."""
-    return training_data(spark, root).features.select(*FT.FEATURE_COLUMNS)
+def store_features(data: TrainingData, path: str) -> None:
+    """Write the feature table to a new folder, with the code book and scaler that it was made with.
+
+    Both are needed to bring later readings into the same shape.
+    """
+    spark = data.features.sparkSession
+    data.features.select(*FT.FEATURE_COLUMNS).write.parquet(os.path.join(path, "features"))
+    data.code_book.write.parquet(os.path.join(path, "code_book"))
+    data.scaler.table(spark).write.parquet(os.path.join(path, "scaler"))
+
+
+def load_features(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, FT.Scaler]:
+    """Feature table, code book and scaler of a stored folder."""
+    rows = spark.read.parquet(os.path.join(path, "scaler")).collect()
+    scaler = FT.Scaler({r["feature"]: (r["min_value"], r["max_value"]) for r in rows})
+    return spark.read.parquet(os.path.join(path, "features")), spark.read.parquet(os.path.join(path, "code_book")), scaler
+
+
+def prepare_training_features(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Scaled, labelled feature rows of every episode long enough to train on.
+
+    They are stored at ``path`` with their code book and scaler, by default in a new folder under the shared one.
+    """
+    path = path or scratch_path(spark, "training-features")
+    store_features(training_data(spark, root), path)
+    return load_features(spark, path)[0]
 
 
 def ordinal_encode(spark: SparkSession, root: str) -> DataFrame:

@@ -4,11 +4,10 @@ import os
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetlife.functions import columns as C
 from fleetlife.operators import buckets as B
+from fleetlife.operators import consistency
 from fleetlife.operators import events as E
 from fleetlife.sources import tables
 
@@ -68,15 +67,6 @@ def direct_episode_buckets(ev):
     return buckets
 
 
-def direct_labelled(ev):
-    complete = direct_episode_buckets(ev).where(B.is_complete())
-    w = Window.partitionBy("device", "episode")
-    return complete.select(
-        "device", "episode", "bucket_ts", *C.CHANNEL_COLUMNS,
-        C.seconds_between(F.max("bucket_ts").over(w), F.col("bucket_ts")).alias("rul_s"),
-    )
-
-
 def rows_of(df, cols):
     out = []
     for r in df.select(*cols).collect():
@@ -88,7 +78,7 @@ def rows_of(df, cols):
 def test_fast_path_equals_direct(spark, data_dir, folder):
     ev = E.classified_events(tables.telemetry_points(spark, os.path.join(data_dir, folder)))
     cols = B.LABELLED_COLUMNS
-    assert rows_of(B.labelled_buckets(ev), cols) == rows_of(direct_labelled(ev), cols)
+    assert rows_of(B.labelled_buckets(ev), cols) == rows_of(consistency.directly_labelled(ev), cols)
     anchored_cols = ["device", "episode", "bucket_ts", "n_rows", "n_faults"]
     assert rows_of(B.anchored_buckets(ev), anchored_cols) == rows_of(direct_episode_buckets(ev), anchored_cols)
 
@@ -102,3 +92,15 @@ def test_runs_close_at_counted_faults(spark):
     assert runs[("A", 300.0, "meas")] == 3
     disjoint = B.disjoint_run_buckets(E.number_runs(ev)).collect()
     assert {(r["run"], secs(r["bucket_ts"]), r["rul_s"]) for r in disjoint} == {(1, 0.0, 61), (1, 61.0, 0), (2, 200.5, 0)}
+
+
+def test_differences_between_both_ways_are_counted(spark):
+    ev = hand_worked(spark)
+    episodes, chain = B.counted_faults(ev).select("device", "episode"), B.labelled_buckets(ev).cache()
+    check = lambda changed: {r["episode"]: tuple(r)[2:] for r in consistency.compare_labelled(episodes, chain, changed).collect()}
+    assert check(chain) == {1: (2, 2, 0, True), 2: (3, 3, 0, True)}
+    warmer = F.when(F.col("rul_s") == 139, F.col("temperature") * (1 + 1e-6)).otherwise(F.col("temperature"))
+    assert check(chain.withColumn("temperature", warmer)) == {1: (2, 2, 0, True), 2: (3, 3, 1, False)}
+    assert check(chain.where("episode = 2")) == {1: (2, 0, 2, False), 2: (3, 3, 0, True)}
+    assert check(chain.withColumn("rul_s", F.col("rul_s") + 1))[1] == (2, 2, 2, False)
+    assert all(r["consistent"] for r in consistency.episode_bucket_check(ev).collect())
