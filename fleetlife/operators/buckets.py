@@ -12,12 +12,15 @@ from the rows at or before the fault.
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlife.functions import columns as C
 from fleetlife.operators.anchors import assign_anchors
 from fleetlife.operators.events import split_meas_fault
+from fleetlife.session import scratch_path
 
 EPISODE = ["device", "episode"]
 LABELLED_COLUMNS = ["device", "episode", "bucket_ts", *C.CHANNEL_COLUMNS, "rul_s"]
@@ -170,8 +173,9 @@ class EpisodeBuckets:
     """The bucket tables of all episodes, derived from one per-device pass.
 
     Attributes:
-        device_buckets: every device measurement bucket with means and the
-            latest complete bucket before it (``prev_complete``).
+        device_buckets: every device measurement bucket with means, and what
+            lies before it: the first and the latest complete bucket, and the
+            numbers of rows, buckets and complete buckets.
         episodes: one row per episode: its fault time ``fault_ts``, the last
             measurement anchor at or before the fault (``cut_ts``), whether
             the fault joins that bucket, the cut bucket's statistics and the
@@ -186,10 +190,13 @@ class EpisodeBuckets:
             faults.select("device", "ts", F.lit(True).alias("_probe"))
         )
         mapping = assign_anchors(points, ["device"], width_s=width_s, chunk_s=chunk_s, probe="_probe")
-        meas_map = mapping.where(~F.col("_probe")).drop("_probe")
-        cut_map = mapping.where(F.col("_probe")).select("device", F.col("ts").alias("fault_ts"), F.col("bucket_ts").alias("cut_ts"))
+        stored = mapping.join(timestamp_stats(meas, ["device"]), ["device", "ts"], "left")
+        path = scratch_path(events.sparkSession, "bucketed-times")
+        stored.write.parquet(path)
+        stored = events.sparkSession.read.schema(stored.schema).parquet(path)
+        per_ts = stored.where(~F.col("_probe")).drop("_probe")
+        cut_map = stored.where(F.col("_probe")).select("device", F.col("ts").alias("fault_ts"), F.col("bucket_ts").alias("cut_ts"))
 
-        per_ts = timestamp_stats(meas, ["device"]).join(meas_map, ["device", "ts"])
         buckets = means_of(
             combine_stats(per_ts, ["device", "bucket_ts"]),
             ["device", "bucket_ts"],
@@ -197,9 +204,15 @@ class EpisodeBuckets:
         ).withColumn("complete", is_complete())
         # Bucket-level window: one row per minute of a device's history at most.
         before = Window.partitionBy("device").orderBy("bucket_ts").rowsBetween(Window.unboundedPreceding, -1)
-        self.device_buckets = buckets.withColumn(
-            "prev_complete", F.max(F.when(F.col("complete"), F.col("bucket_ts"))).over(before)
-        )
+        complete_ts = F.when(F.col("complete"), F.col("bucket_ts"))
+        totals = {
+            "prev_complete": F.max(complete_ts),
+            "first_complete": F.min(complete_ts),
+            "rows_before": F.sum("n_rows"),
+            "buckets_before": F.count("bucket_ts"),
+            "complete_before": F.count(complete_ts),
+        }
+        self.device_buckets = buckets.select("*", *[total.over(before).alias(name) for name, total in totals.items()])
 
         eps = faults.select("device", "episode", F.col("ts").alias("fault_ts")).join(cut_map, ["device", "fault_ts"])
         cut_rows = (
@@ -211,26 +224,48 @@ class EpisodeBuckets:
         ).withColumn("cut_complete", is_complete())
         for c in C.CHANNEL_COLUMNS:
             cut_stats = cut_stats.withColumnRenamed(c, f"cut_{c}")
-        prev_of_cut = self.device_buckets.select(
-            "device", F.col("bucket_ts").alias("cut_ts"), F.col("prev_complete").alias("_prev_of_cut")
-        )
+        before_cut = self.device_buckets.select("device", F.col("bucket_ts").alias("cut_ts"), *totals)
         joins = F.col("cut_ts").isNotNull() & (
             C.micros(F.col("fault_ts")) <= C.micros(F.col("cut_ts")) + F.lit(self.width_us)
         )
         self.episodes = (
             eps.join(cut_stats, EPISODE, "left")
-            .join(prev_of_cut, ["device", "cut_ts"], "left")
+            .join(before_cut, ["device", "cut_ts"], "left")
             .withColumn("fault_joins", joins)
             .withColumn(
                 "last_complete",
-                F.when(F.coalesce(F.col("cut_complete"), F.lit(False)), F.col("cut_ts")).otherwise(F.col("_prev_of_cut")),
+                F.when(F.coalesce(F.col("cut_complete"), F.lit(False)), F.col("cut_ts")).otherwise(F.col("prev_complete")),
             )
-            .drop("_prev_of_cut")
+            .drop("prev_complete")
+        )
+
+    def summary(self) -> DataFrame:
+        """One row per episode: its rows, buckets and complete buckets, the first and last complete one
+        (null without any) and the seconds between them."""
+        cut = F.col("cut_complete").cast("long")
+        or_none = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+        first = F.coalesce("first_complete", F.when(F.col("cut_complete"), F.col("cut_ts")))
+        # The fault is a row of the cut bucket, or a bucket of its own.
+        alone = (~F.coalesce(F.col("fault_joins"), F.lit(False))).cast("long")
+        return self.episodes.select(
+            *EPISODE,
+            (or_none(F.col("rows_before")) + or_none(F.col("cut_rows")) + 1).alias("n_rows"),
+            (or_none(F.col("buckets_before")) + F.col("cut_ts").isNotNull().cast("long") + alone).alias("n_buckets"),
+            (or_none(F.col("complete_before")) + or_none(cut)).alias("n_complete"),
+            first.alias("first_ts"),
+            F.col("last_complete").alias("last_ts"),
+            C.seconds_between(F.col("last_complete"), first).alias("max_rul_s"),
         )
 
+    def longer_than(self, min_rows: int) -> EpisodeBuckets:
+        """The same tables without the episodes of ``min_rows`` complete buckets or fewer."""
+        found = copy(self)
+        found.episodes = self.episodes.join(self.summary().where(F.col("n_complete") > min_rows), EPISODE, "left_semi")
+        return found
+
     def _earlier(self, complete_only: bool) -> DataFrame:
         """Device buckets strictly before each episode's cut bucket (an equi-join on device plus a range)."""
-        b = self.device_buckets
+        b = self.device_buckets.drop("first_complete", "rows_before", "buckets_before", "complete_before")
         if complete_only:
             b = b.where(F.col("complete"))
         e = self.episodes.select("device", "episode", "cut_ts", "last_complete")
@@ -302,14 +337,10 @@ def labelled_buckets(events: DataFrame, width_s: float = 60, chunk_s: int = 3600
 # ------------------------------------------------------ per-episode summaries
 
 
-def episode_stats(labelled: DataFrame) -> DataFrame:
-    """Per labelled episode: complete buckets, time range and largest remaining life."""
-    return labelled.groupBy(*EPISODE).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.min("bucket_ts").alias("first_ts"),
-        F.max("bucket_ts").alias("last_ts"),
-        F.max("rul_s").alias("max_rul_s"),
-    )
+def episode_stats(events: DataFrame, width_s: float = 60, chunk_s: int = 3600) -> DataFrame:
+    """Per episode with a complete bucket: complete buckets, time range and largest remaining life."""
+    found = episode_buckets(events, width_s, chunk_s).summary().where("n_complete > 0")
+    return found.select(*EPISODE, F.col("n_complete").alias("n_rows"), "first_ts", "last_ts", "max_rul_s")
 
 
 def keep_long_episodes(labelled: DataFrame, min_rows: int = 400) -> DataFrame:
@@ -324,22 +355,9 @@ def keep_long_episodes(labelled: DataFrame, min_rows: int = 400) -> DataFrame:
 
 def episode_quality_report(events: DataFrame, width_s: float = 60, min_rows: int = 400, chunk_s: int = 3600) -> DataFrame:
     """Per episode: rows, buckets, complete buckets, whether it is long enough, and its largest remaining life."""
-    eb = episode_buckets(events, width_s, chunk_s)
-    anchored = eb.anchored().groupBy(*EPISODE).agg(
-        F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_buckets")
-    )
-    labelled = eb.labelled().groupBy(*EPISODE).agg(
-        F.count(F.lit(1)).alias("n_complete"), F.max("rul_s").alias("max_rul_s")
-    )
-    n_complete = F.coalesce(F.col("n_complete"), F.lit(0)).cast("long")
-    return anchored.join(labelled, EPISODE, "left").select(
-        *EPISODE,
-        F.col("n_rows").cast("long").alias("n_rows"),
-        F.col("n_buckets").cast("long").alias("n_buckets"),
-        n_complete.alias("n_complete"),
-        (n_complete > F.lit(min_rows)).alias("kept"),
-        F.col("max_rul_s").cast("long").alias("max_rul_s"),
-    )
+    found = episode_buckets(events, width_s, chunk_s).summary()
+    kept = (F.col("n_complete") > F.lit(min_rows)).alias("kept")
+    return found.select(*EPISODE, "n_rows", "n_buckets", "n_complete", kept, "max_rul_s")
 
 
 # ------------------------------------------------------------ disjoint runs

@@ -47,6 +47,17 @@ def sliding_windows(features: DataFrame, size: int = SIZE, step: int = 1, keys:
     )
 
 
+def window_targets(features: DataFrame, size: int = SIZE) -> DataFrame:
+    """Key and target ``y`` of every full window at stride 1, without its matrix.
+
+    Cycles count an episode's rows from 1, so each row from the ``size``-th on ends one window, and its label is the
+    window's target.
+    """
+    ends = features.where(F.col("cycle") >= F.lit(size))
+    start = (F.col("cycle") - F.lit(size - 1)).cast("long").alias("window_start")
+    return ends.select("device", "episode", start, F.col("label").cast("double").alias("y"))
+
+
 def decimate_windows(windows: DataFrame, every: int) -> DataFrame:
     """Keep the rows at offsets 0, k, 2k, ... of each window: ``ceil(size / k)`` rows.
 

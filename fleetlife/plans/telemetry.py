@@ -14,6 +14,7 @@ from fleetlife.operators import buckets as B
 from fleetlife.operators import consistency
 from fleetlife.operators import events as E
 from fleetlife.operators import quality as Q
+from fleetlife.operators.features import MIN_ROWS
 from fleetlife.session import ensure_utc
 from fleetlife.sources import tables
 
@@ -79,12 +80,12 @@ def labelled_buckets(spark: SparkSession, root: str) -> DataFrame:
 
 def episode_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per labelled episode: complete buckets, time range and largest remaining life."""
-    return B.episode_stats(labelled_buckets(spark, root))
+    return B.episode_stats(events(spark, root))
 
 
 def keep_long_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Labelled rows of episodes with more than 400 complete buckets."""
-    return B.keep_long_episodes(labelled_buckets(spark, root))
+    return B.episode_buckets(events(spark, root)).longer_than(MIN_ROWS).labelled().select(*B.LABELLED_COLUMNS)
 
 
 def disjoint_run_buckets(spark: SparkSession, root: str) -> DataFrame:

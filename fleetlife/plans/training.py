@@ -131,6 +131,11 @@ def windows_from_features(features: DataFrame, spark: SparkSession) -> DataFrame
     return window_store.read_windows(spark, path, windows.schema)
 
 
+def targets_from_features(features: DataFrame) -> DataFrame:
+    """Key, split and target of every training window; what needs no matrix reads these instead of the stored windows."""
+    return W.window_targets(features).join(S.episode_split(features), ["device", "episode"])
+
+
 def training_windows(spark: SparkSession, root: str) -> DataFrame:
     return windows_from_features(training_data(spark, root).features, spark)
 
@@ -147,18 +152,18 @@ def decimate_windows(spark: SparkSession, root: str) -> DataFrame:
 
 def validation_tail(spark: SparkSession, root: str) -> DataFrame:
     """The last fifth of the training windows held out for validation."""
-    windows = training_windows(spark, root)
-    return S.validation_tail(windows.where(F.col("split") == F.lit("train")))
+    targets = targets_from_features(training_data(spark, root).features)
+    return S.validation_tail(targets.where(F.col("split") == F.lit("train")))
 
 
 def window_band_counts(spark: SparkSession, root: str) -> DataFrame:
     """Training windows per serving horizon of their target."""
-    return W.window_band_counts(training_windows(spark, root))
+    return W.window_band_counts(targets_from_features(training_data(spark, root).features))
 
 
 def export_windows(spark: SparkSession, root: str) -> DataFrame:
     """Store window keys partitioned by size and split, rewrite them once, and read them back."""
-    windows = training_windows(spark, root)
+    windows = targets_from_features(training_data(spark, root).features)
     path = scratch_path(spark, "window-keys")
     window_store.export_keys(windows, path, W.SIZE)
     window_store.export_keys(windows, path, W.SIZE)
@@ -168,7 +173,7 @@ def export_windows(spark: SparkSession, root: str) -> DataFrame:
 def attach_window_features(spark: SparkSession, root: str) -> DataFrame:
     """Stored window keys joined back to their feature rows, one row per step."""
     data = training_data(spark, root)
-    windows = windows_from_features(data.features, spark)
+    windows = targets_from_features(data.features)
     path = scratch_path(spark, "window-keys")
     window_store.export_keys(windows, path, W.SIZE)
     keys = window_store.load_keys(spark, path, W.SIZE)

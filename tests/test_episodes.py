@@ -104,3 +104,17 @@ def test_differences_between_both_ways_are_counted(spark):
     assert check(chain.where("episode = 2")) == {1: (2, 0, 2, False), 2: (3, 3, 0, True)}
     assert check(chain.withColumn("rul_s", F.col("rul_s") + 1))[1] == (2, 2, 2, False)
     assert all(r["consistent"] for r in consistency.episode_bucket_check(ev).collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_episode_totals_equal_counted_buckets(spark, data_dir, folder):
+    ev = E.classified_events(tables.telemetry_points(spark, os.path.join(data_dir, folder)))
+    counted = B.anchored_buckets(ev).groupBy("device", "episode").agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_buckets"))
+    labelled = B.labelled_buckets(ev).groupBy("device", "episode").agg(
+        F.count("*").alias("n_complete"), F.min("bucket_ts").alias("first_ts"), F.max("bucket_ts").alias("last_ts"), F.max("rul_s").alias("max_rul_s")
+    )
+    want = counted.join(labelled, ["device", "episode"], "left").fillna(0, ["n_complete"])
+    found = B.episode_buckets(ev)
+    assert rows_of(found.summary(), want.columns) == rows_of(want, want.columns)
+    long = {(r["device"], r["episode"]) for r in labelled.where("n_complete > 40").collect()}
+    assert {(r["device"], r["episode"]) for r in found.longer_than(40).labelled().collect()} == long
