@@ -6,8 +6,9 @@ that becomes the next anchor. Rows with equal ``ts`` share a bucket, so the
 chain depends only on the distinct timestamps of a key. Each anchor depends
 on the previous one, so neither ``window()`` nor ``session_window()`` fits.
 
-A key's timeline is cut into fixed time chunks (default one hour) so that no
-task ever holds a whole key, however hot:
+A key's timeline is cut into fixed time chunks (default one day) so that no
+task ever holds a whole key, however hot. A chunk is bounded by what one device
+can send in that time; shorter ones cost more calls:
 
 1. **summarise** each (key, chunk): its first anchor can only be one of the
    timestamps within ``width`` of the chunk start, or the first one after.
@@ -42,6 +43,9 @@ from fleetlife.functions.columns import MICROS
 # workers need only NumPy and pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Seconds of a key's timeline that one call handles.
+CHUNK_S = 86_400
+
 _NONE = np.iinfo(np.int64).min
 _INF = np.iinfo(np.int64).max
 
@@ -154,7 +158,7 @@ def assign_anchors(
     keys: list[str],
     ts: str = "ts",
     width_s: float = 60,
-    chunk_s: int = 3600,
+    chunk_s: int = CHUNK_S,
     probe: str | None = None,
 ) -> DataFrame:
     """Bucket anchor of every distinct (keys, ts[, probe]).

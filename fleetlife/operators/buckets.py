@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlife.functions import columns as C
-from fleetlife.operators.anchors import assign_anchors
+from fleetlife.operators.anchors import CHUNK_S, assign_anchors
 from fleetlife.operators.events import split_meas_fault
 from fleetlife.session import scratch_path
 
@@ -85,7 +85,7 @@ def is_complete() -> Column:
 # ------------------------------------------------------------- device level
 
 
-def bucket_means(events: DataFrame, keys: list[str], width_s: float = 60, chunk_s: int = 3600) -> DataFrame:
+def bucket_means(events: DataFrame, keys: list[str], width_s: float = 60, chunk_s: int = CHUNK_S) -> DataFrame:
     """Anchored buckets of ``events`` per group of ``keys``, with the four channel means.
 
     Returns ``keys, bucket_ts, n_rows, n_faults`` and the four means, one row
@@ -101,7 +101,7 @@ def bucket_means(events: DataFrame, keys: list[str], width_s: float = 60, chunk_
     )
 
 
-def device_bucket_means(events: DataFrame, width_s: float = 60, chunk_s: int = 3600) -> DataFrame:
+def device_bucket_means(events: DataFrame, width_s: float = 60, chunk_s: int = CHUNK_S) -> DataFrame:
     """Each device's measurements bucketed once, without episodes, with channel means.
 
     This is the scoring view of a device's recent state; incomplete buckets stay.
@@ -182,7 +182,7 @@ class EpisodeBuckets:
             episode's last complete bucket (``last_complete``).
     """
 
-    def __init__(self, events: DataFrame, width_s: float = 60, chunk_s: int = 3600):
+    def __init__(self, events: DataFrame, width_s: float = 60, chunk_s: int = CHUNK_S):
         self.width_us = int(round(width_s * C.MICROS))
         meas = events.where(F.col("kind") == F.lit("meas"))
         faults = counted_faults(events)
@@ -308,16 +308,16 @@ class EpisodeBuckets:
         return earlier.unionByName(cut)
 
 
-def episode_buckets(events: DataFrame, width_s: float = 60, chunk_s: int = 3600) -> EpisodeBuckets:
+def episode_buckets(events: DataFrame, width_s: float = 60, chunk_s: int = CHUNK_S) -> EpisodeBuckets:
     return EpisodeBuckets(events, width_s, chunk_s)
 
 
-def anchored_buckets(events: DataFrame, width_s: float = 60, chunk_s: int = 3600) -> DataFrame:
+def anchored_buckets(events: DataFrame, width_s: float = 60, chunk_s: int = CHUNK_S) -> DataFrame:
     """Data-anchored buckets of every episode with their row and fault counts."""
     return episode_buckets(events, width_s, chunk_s).anchored().select(*EPISODE, "bucket_ts", "n_rows", "n_faults")
 
 
-def flag_empty_buckets(events: DataFrame, width_s: float = 60, chunk_s: int = 3600) -> DataFrame:
+def flag_empty_buckets(events: DataFrame, width_s: float = 60, chunk_s: int = CHUNK_S) -> DataFrame:
     """Every episode bucket with its channel means and ``is_empty`` (1.0 when no channel has a mean)."""
     empty = F.lit(True)
     for c in C.CHANNEL_COLUMNS:
@@ -329,7 +329,7 @@ def flag_empty_buckets(events: DataFrame, width_s: float = 60, chunk_s: int = 36
     )
 
 
-def labelled_buckets(events: DataFrame, width_s: float = 60, chunk_s: int = 3600) -> DataFrame:
+def labelled_buckets(events: DataFrame, width_s: float = 60, chunk_s: int = CHUNK_S) -> DataFrame:
     """Complete one-minute buckets of every episode and the whole seconds left to its last complete bucket."""
     return episode_buckets(events, width_s, chunk_s).labelled().select(*LABELLED_COLUMNS)
 
@@ -337,7 +337,7 @@ def labelled_buckets(events: DataFrame, width_s: float = 60, chunk_s: int = 3600
 # ------------------------------------------------------ per-episode summaries
 
 
-def episode_stats(events: DataFrame, width_s: float = 60, chunk_s: int = 3600) -> DataFrame:
+def episode_stats(events: DataFrame, width_s: float = 60, chunk_s: int = CHUNK_S) -> DataFrame:
     """Per episode with a complete bucket: complete buckets, time range and largest remaining life."""
     found = episode_buckets(events, width_s, chunk_s).summary().where("n_complete > 0")
     return found.select(*EPISODE, F.col("n_complete").alias("n_rows"), "first_ts", "last_ts", "max_rul_s")
@@ -353,7 +353,7 @@ def keep_long_episodes(labelled: DataFrame, min_rows: int = 400) -> DataFrame:
     return labelled.join(long_eps, EPISODE, "left_semi")
 
 
-def episode_quality_report(events: DataFrame, width_s: float = 60, min_rows: int = 400, chunk_s: int = 3600) -> DataFrame:
+def episode_quality_report(events: DataFrame, width_s: float = 60, min_rows: int = 400, chunk_s: int = CHUNK_S) -> DataFrame:
     """Per episode: rows, buckets, complete buckets, whether it is long enough, and its largest remaining life."""
     found = episode_buckets(events, width_s, chunk_s).summary()
     kept = (F.col("n_complete") > F.lit(min_rows)).alias("kept")
@@ -363,7 +363,7 @@ def episode_quality_report(events: DataFrame, width_s: float = 60, min_rows: int
 # ------------------------------------------------------------ disjoint runs
 
 
-def disjoint_run_buckets(runs: DataFrame, width_s: float = 60, chunk_s: int = 3600) -> DataFrame:
+def disjoint_run_buckets(runs: DataFrame, width_s: float = 60, chunk_s: int = CHUNK_S) -> DataFrame:
     """Label fault-closed runs instead of cumulative episodes.
 
     ``runs`` is the output of :func:`fleetlife.operators.events.number_runs`.
