@@ -95,11 +95,63 @@ def token_counts(text: Column, tokenizer: str) -> Column:
 
 
 def with_domain(docs: DataFrame) -> DataFrame:
-    """Add ``domain``, the form of a text by its length: ``note``, ``article`` or ``long read``."""
+    """``docs`` with a column ``domain``: its own, or the form of a text by its length (note, article or long read)."""
+    if "domain" in docs.columns:
+        return docs
     size = F.length(F.coalesce("text", F.lit("")))
     return docs.withColumn("domain", F.when(size < 1000, "note").when(size < 10_000, "article").otherwise("long read"))
 
 
+def leaf_of(levels: Sequence[str]) -> Column:
+    """Name of the source that a row belongs to; null level values form a node of their own."""
+    return F.concat_ws("\x1f", *(F.coalesce(F.col(x).cast("string"), F.lit("\x1e")) for x in levels))
+
+
+def place_of(seed: int) -> Column:
+    """A row's place in its source's epochs: one of ``EPOCH_PARTS`` parts, and the order inside it."""
+    order = F.xxhash64(F.lit(seed), "doc_id")
+    return F.struct(F.pmod(order, F.lit(EPOCH_PARTS)).alias("part"), order.alias("order"))
+
+
+def epoch_limits(
+    counted: DataFrame, levels: Sequence[str], budget: int | None, max_epochs: int, weights: Weights, seed: int
+) -> DataFrame:
+    """(leaf, whole, last) for each source: its whole epochs, and the last place used of one more, null for none.
+
+    ``counted`` is a stored table with doc_id, n_tokens and ``levels``; it is read twice. The result has a row for
+    each source and is held by the driver, which refuses more than ``MAX_LEAVES``.
+    """
+    rows = counted.select(leaf_of(levels).alias("leaf"), place_of(seed).alias("place"), "n_tokens")
+    parts = rows.groupBy("leaf", F.col("place.part").alias("part")).agg(F.sum("n_tokens").alias("tokens"))
+    totals = parts.groupBy("leaf").agg(F.sum("tokens").alias("tokens")).limit(MAX_LEAVES + 1).collect()
+    if len(totals) > MAX_LEAVES:
+        raise ValueError(f"the tree has more than {MAX_LEAVES} sources; merge small ones first")
+    tree = build_tree({tuple(x["leaf"].split("\x1f")): x["tokens"] for x in totals})
+    share_budget(tree, tree.tokens if budget is None else budget, max_epochs, weights)
+    given = {"\x1f".join(x.path): divmod(int(x.budget), x.tokens) for x in leaves_of(tree) if x.tokens}
+    spark = counted.sparkSession
+    rests = spark.createDataFrame([(leaf, rest) for leaf, (_, rest) in given.items()], "leaf string, rest long")
+
+    # Only in the part in which a source's budget ends are single documents looked at.
+    before = Window.partitionBy("leaf").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    ends = parts.withColumn("before", F.coalesce(F.sum("tokens").over(before), F.lit(0))).join(rests, "leaf")
+    ends = ends.where("before < rest and before + tokens >= rest").drop("tokens")
+    inside = Window.partitionBy("leaf").orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = rows.join(ends, "leaf").where("place.part = part").withColumn("until", F.col("before") + F.sum("n_tokens").over(inside))
+    # The document that reaches the budget is the last one used.
+    reached = placed.groupBy("leaf").agg(F.min(F.when(F.col("until") >= F.col("rest"), F.col("place"))).alias("last"))
+    last = {x["leaf"]: x["last"] for x in reached.collect()}
+    limits = [(leaf, whole, last.get(leaf) if rest else None) for leaf, (whole, rest) in given.items()]
+    return spark.createDataFrame(limits, "leaf string, whole int, last struct<part:long,order:long>")
+
+
+def repeat_by_limits(docs: DataFrame, limits: DataFrame, levels: Sequence[str], seed: int) -> DataFrame:
+    """(row, epochs) for the rows of ``docs`` that are used; texts stay where they are, as ``limits`` is small."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), leaf_of(levels).alias("leaf"), place_of(seed).alias("place"))
+    extra = F.coalesce(F.col("place") <= F.col("last"), F.lit(False)).cast("int")
+    return rows.join(limits, "leaf").select("row", (F.col("whole") + extra).alias("epochs")).where("epochs > 0")
+
+
 def choose_epochs(
     docs: DataFrame,
     levels: Sequence[str] = LEVELS,
@@ -110,53 +162,29 @@ def choose_epochs(
 ) -> DataFrame:
     """Add ``epochs``, how often a row is used; rows used 0 times are left out.
 
-    ``docs`` is a stored table with doc_id, n_tokens and the columns ``levels``, from the root down; it is read three
-    times. Null level values form a node of their own. ``budget`` is the number of tokens wanted, by default as many
-    as the table has. A source's last epoch ends with the document that reaches its budget, so it exceeds the budget
-    by less than one document. Rows that agree in doc_id and n_tokens are chosen together. Columns named like the
-    ones added here are replaced.
+    ``docs`` is a stored table with doc_id, n_tokens and the columns ``levels``, from the root down. ``budget`` is the
+    number of tokens wanted, by default as many as the table has. A source's last epoch ends with the document that
+    reaches its budget, so it exceeds the budget by less than one document. Rows of one doc_id are chosen together.
+    An existing column ``epochs`` is replaced.
     """
-    leaf = F.concat_ws("\x1f", *(F.coalesce(F.col(x).cast("string"), F.lit("\x1e")) for x in levels))
-    spread = F.xxhash64(F.lit(seed), "doc_id", "n_tokens")
-    rows = docs.withColumns({"_leaf": leaf, "_order": spread, "_part": F.pmod(spread, F.lit(EPOCH_PARTS))})
-    parts = rows.groupBy("_leaf", "_part").agg(F.sum("n_tokens").alias("tokens"))
-    totals = parts.groupBy("_leaf").agg(F.sum("tokens").alias("tokens")).limit(MAX_LEAVES + 1).collect()
-    if len(totals) > MAX_LEAVES:
-        raise ValueError(f"the tree has more than {MAX_LEAVES} sources; merge small ones first")
-    tree = build_tree({tuple(x["_leaf"].split("\x1f")): x["tokens"] for x in totals})
-    share_budget(tree, tree.tokens if budget is None else budget, max_epochs, weights)
-    given = [("\x1f".join(x.path), int(x.budget // x.tokens), int(x.budget % x.tokens)) for x in leaves_of(tree) if x.tokens]
-    shares = docs.sparkSession.createDataFrame(given, "_leaf string, _whole int, _rest long")
-
-    before = Window.partitionBy("_leaf").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    placed = parts.select("_leaf", "_part", "tokens", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("_before"))
-    # Parts before the one in which the budget ends are used in full; in that one, documents are counted.
-    state = F.when(F.col("_before") + F.col("tokens") <= F.col("_rest"), 1).when(F.col("_before") >= F.col("_rest"), 0)
-    placed = placed.join(shares, "_leaf").select("_leaf", "_part", "_whole", "_rest", "_before", state.alias("_all"))
-    joined = rows.join(placed, ["_leaf", "_part"])
-    inside = Window.partitionBy("_leaf", "_part").orderBy("_order").rangeBetween(Window.unboundedPreceding, -1)
-    clear = joined.where("_all is not null").withColumn("_extra", F.col("_all"))
-    running = F.col("_before") + F.coalesce(F.sum("n_tokens").over(inside), F.lit(0))
-    cut = joined.where("_all is null").withColumn("_extra", (running < F.col("_rest")).cast("int"))
-    return (
-        clear.unionByName(cut)
-        .withColumn("epochs", F.col("_whole") + F.col("_extra"))
-        .where("epochs > 0")
-        .select(*(x for x in docs.columns if x != "epochs"), "epochs")
-    )
-
-
-def mix_documents(docs: DataFrame, tokenizer: str, **options: object) -> DataFrame:
-    """``docs`` mixed to the default weights: each document once for every epoch that uses it.
-
-    ``docs`` has doc_id, text, lang and source. Texts are counted once and kept aside with their counts.
+    chosen = repeat_by_limits(docs, epoch_limits(docs, levels, budget, max_epochs, weights, seed), levels, seed)
+    return chosen.select(*(F.col("row")[x].alias(x) for x in docs.columns if x != "epochs"), "epochs")
+
+
+def mix_documents(
+    docs: DataFrame, tokenizer: str, budget: int | None = None, max_epochs: int = MAX_EPOCHS, weights: Weights = by_temperature, seed: int = SEED
+) -> DataFrame:
+    """``docs`` mixed to the weights: each document once for every epoch that uses it.
+
+    ``docs`` is a stored table with doc_id, text, lang and source, and a domain if it has one.
     """
-    path = scratch_path(docs.sparkSession, "mixing")
-    rest = F.struct(*docs.columns).alias("row")
-    counted = with_domain(docs).select("doc_id", "domain", "lang", "source", token_counts(F.col("text"), tokenizer).alias("n_tokens"), rest)
+    spark = docs.sparkSession
+    path = scratch_path(spark, "mixing")
+    counted = with_domain(docs).select("doc_id", *LEVELS, token_counts(F.col("text"), tokenizer).alias("n_tokens"))
     counted.write.parquet(path)
-    chosen = choose_epochs(docs.sparkSession.read.schema(counted.schema).parquet(path), **options)
-    return chosen.select("row", F.explode(F.sequence(F.lit(1), "epochs"))).select("row.*")
+    limits = epoch_limits(spark.read.schema(counted.schema).parquet(path), LEVELS, budget, max_epochs, weights, seed)
+    chosen = repeat_by_limits(with_domain(docs), limits, LEVELS, seed)
+    return chosen.select("row", F.explode(F.sequence(F.lit(1), "epochs"))).select(*(F.col("row")[x].alias(x) for x in docs.columns))
 
 
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlife.llm import language, mixing, privacy, quality, toxicity
+from fleetlife.llm import language, mixing, privacy, quality, tokens, toxicity
 
 
 def test_binomial_tail(spark):
@@ -106,6 +106,25 @@ def test_mix_meets_budgets_within_a_document(spark):
     assert mixing.choose_epochs(docs.where("false"), ("lang", "source")).count() == 0
 
 
+def test_mix_follows_the_domains_of_the_table(spark, tmp_path):
+    rng = random.Random(9)
+    rows = [(i, " ".join(["word"] * rng.randint(1, 40)), rng.choice(["web", "code", "code", "code"]), "en", "s", "own") for i in range(600)]
+    rows += [(600, None, "web", None, "s", "own"), (None, "no id", "web", "en", "s", "own"), (3, rows[3][1], "code", "en", "s", "own")]
+    spark.createDataFrame(rows, "doc_id long, text string, domain string, lang string, source string, leaf string").write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    # All tokens come from one domain by weight, and as often as four epochs allow.
+    only_web = lambda path, tokens: 1.0 if path[0] == "web" else 0.0
+    tokenizer = tokens.default_tokenizer_path()
+    mixed = mixing.mix_documents(docs, tokenizer, budget=10**9, weights=only_web)
+    assert mixed.columns == docs.columns
+    got = mixed.toPandas()
+    assert set(got["domain"]) == {"web"}
+    counts = got.groupby(got["doc_id"].fillna(-1)).size()
+    assert set(counts) == {4} and len(counts) == docs.where("domain = 'web'").count()
+    # Without a domain column, texts are told apart by length.
+    assert mixing.mix_documents(docs.drop("domain"), tokenizer).count() > 0
+
+
 def test_toxicity_finds_insults_with_gaps():
     # Made-up sentences of random syllables; the marked words are mild insults.
     rng = random.Random(4)
