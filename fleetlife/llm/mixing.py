@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlife.llm.tokens import WordCachedEncoder, default_tokenizer_path, encode_documents
+from fleetlife.llm.tokens import worker_encoder, default_tokenizer_path, encode_documents
 from fleetlife.session import scratch_path
 
 LEVELS = ("domain", "lang", "source")
@@ -87,7 +87,7 @@ def token_counts(text: Column, tokenizer: str) -> Column:
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = WordCachedEncoder(tokenizer)
+        encoder = worker_encoder(tokenizer)
         for texts in batches:
             yield pd.Series([len(ids) for ids in encode_documents(encoder, texts)], dtype="int64")
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlife.llm.tokens import WordCachedEncoder, crc32_of, default_tokenizer_path, encode_documents
+from fleetlife.llm.tokens import worker_encoder, crc32_of, default_tokenizer_path, encode_documents
 from fleetlife.session import checkpoint_root
 
 SEQUENCE_TOKENS = 1024
@@ -180,7 +180,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKE
     """
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordCachedEncoder(tokenizer)
+        encoder = worker_encoder(tokenizer)
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch["doc_id"], encode_documents(encoder, batch["text"]), strict=True):

@@ -17,13 +17,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlife.llm.tokens import WordCachedEncoder, crc32_of, default_tokenizer_path, encode_documents
+from fleetlife.llm.tokens import worker_encoder, crc32_of, default_tokenizer_path, encode_documents
 from fleetlife.session import scratch_path
 
 SHARD_TOKENS = 1_000_000
 #: A pair must occur this often to earn a rule, and at least half as often as the round's most frequent pairs.
 LEAST_COUNT = 24
 ROUNDS = 6
+#: Pairs are first counted by a hash of this many bits.
+HASH_BITS = 20
 
 SHARD_COLUMNS = (
     "partition int, start long, doc_ids array<long>, lengths array<long>, base long, "
@@ -31,6 +33,15 @@ SHARD_COLUMNS = (
 )
 
 
+def maybe_frequent(pairs: np.ndarray, least: int) -> np.ndarray:
+    """Places of all pairs that occur at least ``least`` times, and of few others.
+
+    Pairs are counted by a hash first, which is much cheaper than sorting them all.
+    """
+    hashed = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+    return np.flatnonzero(np.bincount(hashed, minlength=1 << HASH_BITS)[hashed] >= least)
+
+
 def frequent_pairs(pairs: np.ndarray, least: int) -> np.ndarray:
     """Sorted pair codes that occur at least ``least`` times."""
     ordered = np.sort(pairs)
@@ -51,27 +62,34 @@ class Grammar:
 
     @classmethod
     def of(cls, ids: np.ndarray, rounds: int = ROUNDS, least_count: int = LEAST_COUNT) -> Grammar:
-        """Compress ids in rounds; each round gives a rule to every frequent pair of the symbols then left."""
+        """Compress ids in rounds; each round gives a rule to every frequent pair of the symbols then left.
+
+        The first ``rounds`` lower the threshold step by step; the last one is repeated until no frequent pair is left.
+        """
         symbols = ids.astype(np.uint64)
         base = int(ids.max()) + 1 if len(ids) else 0
         left, right = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
         n_rules = 0
-        for turn in range(rounds, 0, -1):
-            if len(symbols) < 2:
-                break
-            pairs = (symbols[:-1] << np.uint64(32)) | symbols[1:]
+        while len(symbols) > 1:
             # The most frequent pairs come first, as later rules then build on them.
-            chosen = frequent_pairs(pairs, least_count << 2 * (turn - 1))
+            rounds = max(rounds - 1, 0)
+            least = least_count << 2 * rounds
+            pairs = (symbols[:-1] << np.uint64(32)) | symbols[1:]
+            at = maybe_frequent(pairs, least)
+            pairs = pairs[at]
+            chosen = frequent_pairs(pairs, least)
             if not len(chosen):
-                continue
+                if rounds:
+                    continue
+                break
             rule = np.searchsorted(chosen, pairs)
             hit = chosen[np.minimum(rule, len(chosen) - 1)] == pairs
             # Of hits that overlap in a row, every other one is replaced.
-            at = np.flatnonzero(hit)
+            at, rule = at[hit], rule[hit]
             run = np.flatnonzero(np.diff(at, prepend=-2) != 1)
             place = np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))
-            at = at[place % 2 == 0]
-            symbols[at] = np.uint64(base + n_rules) + rule[at].astype(np.uint64)
+            at, rule = at[place % 2 == 0], rule[place % 2 == 0]
+            symbols[at] = np.uint64(base + n_rules) + rule.astype(np.uint64)
             keep = np.ones(len(symbols), bool)
             keep[at + 1] = False
             symbols = symbols[keep]
@@ -124,7 +142,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, shard_tokens: int =
     """
 
     def shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordCachedEncoder(tokenizer)
+        encoder = worker_encoder(tokenizer)
         partition = TaskContext.get().partitionId()
         start, held, doc_ids = 0, [], []
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+import types
 import zlib
 from collections.abc import Iterator, Sequence
 
@@ -61,16 +63,15 @@ class _Numbered(dict):
 
 
 class WordCachedEncoder:
-    """Encodes texts with a byte-level BPE tokenizer file, without special tokens.
+    """Encodes texts with a byte-level BPE tokenizer file, without adding special tokens.
 
-    Strings that look like special tokens are ordinary text. A null text counts as empty.
+    A special token that is written out in a text gets its own id. A null text counts as empty.
     """
 
     def __init__(self, path: str, cache_parts: int = CACHE_PARTS):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._cache_parts = cache_parts
         # In the byte-level alphabet each character of a token stands for one byte.
         vocabulary = self._tokenizer.get_vocab()
@@ -111,13 +112,30 @@ class WordCachedEncoder:
             ends.append(len(parts))
         codes = np.fromiter(map(self._known.__getitem__, parts), np.int64, len(parts))
         if self._known.new:
-            self._learn(self._known.new)
-            self._known.new = []
+            new, self._known.new = self._known.new, []
+            try:
+                self._learn(new)
+            except BaseException:
+                # Numbers without ids would spoil later calls.
+                self._clear()
+                raise
         lengths = self._length[codes]
         ids = self._ids[ragged(self._start[codes], lengths)]
         return ids, np.diff(np.append(0, np.cumsum(lengths))[ends])
 
 
+def worker_encoder(path: str) -> WordCachedEncoder:
+    """The encoder of this worker process, kept from task to task.
+
+    Loading the tokenizer takes as long as encoding a few megabytes, and a worker that loads it for every task grows.
+    Spark sends this module's functions anew with each task, so the encoder is kept among the loaded modules.
+    """
+    kept = sys.modules.setdefault("fleetlife_encoders", types.ModuleType("fleetlife_encoders"))
+    if path not in vars(kept):
+        vars(kept)[path] = WordCachedEncoder(path)
+    return vars(kept)[path]
+
+
 def encode_documents(encoder: WordCachedEncoder, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
     """Each text's ids with the end id behind them, as little-endian unsigned 32-bit integers.
 

@@ -9,15 +9,13 @@ from tokenizers import Tokenizer
 from fleetlife.llm import packing, repair
 from fleetlife.llm.tokens import END_ID, WordCachedEncoder, crc32_of, default_tokenizer_path, encode_documents
 
-# Made-up texts with odd white space, marks and a string that looks like a special token.
+# Made-up texts with odd white space, marks and a special token written out.
 PIECES = [" ", "  ", "a", "b", "'s", "é", "\n", "\t", "1", ".", "　", "\x85", "\x1c", "日", "🙂", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(default_tokenizer_path())
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(default_tokenizer_path())
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +44,9 @@ def test_grammar_round_trip_and_random_access(n, kinds):
     ids = rng.integers(0, kinds, n).astype(np.uint32)
     grammar = repair.Grammar.of(ids)
     assert (grammar.expand(grammar.symbols) == ids).all()
+    # No frequent pair is left without a rule.
+    symbols = grammar.symbols.astype(np.uint64)
+    assert not len(repair.frequent_pairs(symbols[:-1] << np.uint64(32) | symbols[1:], repair.LEAST_COUNT))
     for a, b in np.sort(rng.integers(0, n + 1, (20, 2)), axis=1):
         assert (grammar.decode(a, b) == ids[a:b]).all()
 
