@@ -148,23 +148,20 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSIN
     """(vec_id, n_links, component_id) for every row of ``vectors`` (vec_id, embedding).
 
     Equal vectors are compared once and counted as often as they occur. Vectors that are null, empty, zero or hold a null
-    or non-finite number have no links, and neither have rows without a vec_id or whose length is not the table's
-    most common one. Rows that share a vec_id are one node.
+    or non-finite number have no links, and neither have rows without a vec_id. Vectors are compared with those of
+    their own length. Rows that share a vec_id are one node.
     """
     checkpoint_root(vectors.sparkSession)
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("x"))
     bad = F.exists("x", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
     usable = F.col("vec_id").isNotNull() & ~bad & F.exists("x", lambda v: v != 0)
-    valid = rows.where(usable).withColumn("size", F.size("x"))
-    common = valid.groupBy("size").count().orderBy(F.desc("count"), "size").first()
-    length = common["size"] if common else 0
-    valid = valid.where(F.col("size") == length)
+    valid = rows.where(usable)
     nodes = valid.groupBy("x").agg(F.min("vec_id").alias("node"), F.count("*").alias("weight")).checkpoint()
     blocks = max(1, -(-nodes.count() // BLOCK_ROWS))
     block = F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int")
     # Each two blocks meet once, as do the two halves of a block.
     other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    met = nodes.withColumn("own", block).withColumn("other", other)
+    met = nodes.withColumns({"size": F.size("x"), "own": block}).withColumn("other", other)
     met = met.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
@@ -181,7 +178,7 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSIN
         found = pd.DataFrame({"node": node, "links": np.rint(links).astype("int64"), "root": node[roots]})
         return found[found["links"] > 0]
 
-    found = met.groupBy("low", "high").applyInPandas(link, "node long, links long, root long").checkpoint()
+    found = met.groupBy("size", "low", "high").applyInPandas(link, "node long, links long, root long").checkpoint()
     counts = found.groupBy("node").agg((F.sum("links") - 1).alias("n_links"))
     roots = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     # A component is named after its smallest vec_id; a node is the smallest of its equal vectors.

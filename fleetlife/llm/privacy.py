@@ -102,11 +102,21 @@ def covered(spans: list[Span]) -> list[Span]:
     return out
 
 
+def whole_words(text: str, at: int, step: int, words: int) -> list[str]:
+    """The ``words`` words before a place in ``text`` (``step`` -1) or after it (1), as far as there are any."""
+    reach = 20 * words
+    while True:
+        start, end = (max(0, at - reach), at) if step < 0 else (at, min(len(text), at + reach))
+        found = text[start:end].split()
+        # The outermost word may be cut, unless the text ends there.
+        if len(found) > words or (start == 0 if step < 0 else end == len(text)):
+            return found[-words:] if step < 0 else found[:words]
+        reach *= 2
+
+
 def words_beside(text: str, span: Span, words: int = CONTEXT_WORDS) -> list[str]:
     """Lower-case words next to a span, nearest first on each side; other white-space-free text between is skipped."""
-    reach = 40 * words
-    left = text[max(0, span[0] - reach) : span[0]].split()[-words:]
-    right = text[span[1] : span[1] + reach].split()[:words]
+    left, right = whole_words(text, span[0], -1, words), whole_words(text, span[1], 1, words)
     return [x for part in (*left, *right) if "@" not in part for x in _WORD.findall(part.lower())]
 
 

@@ -49,9 +49,11 @@ def test_vectors_against_all_pairs(spark):
     near = (unit @ unit.T >= 0.95) & ~np.eye(len(x), dtype=bool)
     roots = local_roots(len(x), *np.nonzero(near))
     odd = [(900, None), (901, []), (902, [0.0] * 16), (903, [float("nan")] * 16), (904, [None] + [1.0] * 15), (905, [1.0])]
-    rows = [(i, v.tolist()) for i, v in enumerate(x)] + odd
+    short = [(910, [1.0, 0.01]), (911, [1.0, 0.0])]
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + odd + short
     got = {r["vec_id"]: r for r in embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
     assert len(got) == len(rows)
     assert [got[i]["n_links"] for i in range(len(x))] == near.sum(1).tolist()
     assert [got[i]["component_id"] for i in range(len(x))] == roots.tolist()
     assert all((got[i]["n_links"], got[i]["component_id"]) == (0, i) for i, _ in odd)
+    assert [(got[i]["n_links"], got[i]["component_id"]) for i, _ in short] == [(1, 910), (1, 910)]

@@ -94,6 +94,16 @@ def test_shortages_go_to_siblings_first():
     assert {x.path[2]: round(x.budget) for x in mixing.leaves_of(tree)} == {"a": 100, "b": 300, "c": 400, "d": 800}
 
 
+def test_surroundings_are_whole_words():
+    long = "x" * 5000
+    text = f"alpha {long} beta a@b.cd gamma {long} delta end"
+    at = text.index("a@b.cd")
+    assert privacy.whole_words(text, at, -1, 2) == [long, "beta"]
+    assert privacy.whole_words(text, at, -1, 9) == ["alpha", long, "beta"]
+    assert privacy.whole_words(text, at + 6, 1, 2) == ["gamma", long]
+    assert privacy.whole_words(text, len(text), 1, 3) == []
+
+
 def test_mix_meets_budgets_within_a_document(spark):
     rng = random.Random(3)
     rows = [(i, rng.choice(["en", "de", None]), rng.choice("xyz"), rng.randint(1, 50), "own") for i in range(3000)]
