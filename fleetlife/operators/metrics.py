@@ -207,12 +207,32 @@ def _masks(y: np.ndarray) -> dict[str, np.ndarray]:
     return {"all": np.ones(len(y), bool), "mid": (y >= mid) & (y <= long), "last": y <= mid}
 
 
+def chunk_draws(sizes: np.ndarray, chunk: int, n_boot: int, seed: list[int]) -> np.ndarray:
+    """How many draws of each resample fall to one chunk, when as many rows are drawn as all ``sizes`` hold.
+
+    The draws are halved down a binary tree over the chunks. Every branching is drawn from a seed of its own, so chunks
+    agree on it without exchanging anything, and a chunk looks only at the branchings above it.
+    """
+    before = np.append(0, np.cumsum(sizes))
+    low, high = 0, len(sizes)
+    draws = np.full(n_boot, before[-1], np.int64)
+    while high - low > 1:
+        middle = (low + high) // 2
+        rows = before[high] - before[low]
+        left = np.random.default_rng([*seed, low, high]).binomial(draws, (before[middle] - before[low]) / max(rows, 1))
+        if chunk < middle:
+            draws, high = left, middle
+        else:
+            draws, low = draws - left, middle
+    return draws
+
+
 def bootstrap_ratios(preds: DataFrame, keys: list[str], n_boot: int = N_BOOT, seed: int = SEED) -> DataFrame:
     """Exact bootstrap of the mean residual per band, as range ratios.
 
-    Rows are dealt to chunks by a hash of their keys. Each resample's n draws are first divided among the chunks, by
-    a multinomial draw over the chunks' sizes, and each chunk then draws its part from its own rows. Together that is
-    drawing n rows with replacement, yet a chunk returns nothing but one sum per band and resample.
+    Rows are dealt to chunks by a hash of their keys. Each resample's n draws are first divided among the chunks, in
+    proportion to their sizes, and each chunk then draws its part from its own rows. Together that is drawing n rows
+    with replacement, yet a chunk returns nothing but one sum per band and resample.
     """
     spark = preds.sparkSession
     rows = preds.select(*keys, F.col("y").cast("double"), (F.col("y") - F.col("p")).cast("double").alias("r")).where("r is not null")
@@ -220,7 +240,7 @@ def bootstrap_ratios(preds: DataFrame, keys: list[str], n_boot: int = N_BOOT, se
     rows = rows.withColumn("_chunk", F.pmod(F.xxhash64(*keys), F.lit(chunks)).cast("int"))
     counted = rows.groupBy("_chunk").agg(*(F.count(F.when(in_band(b), 1)).alias(b) for b in BANDS)).orderBy("_chunk").collect()
     number = {row["_chunk"]: i for i, row in enumerate(counted)}
-    sizes = {band: np.array([row[band] for row in counted], float) for band in BANDS}
+    sizes = {band: np.array([row[band] for row in counted], np.int64) for band in BANDS}
 
     def draw(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(keys)
@@ -229,9 +249,7 @@ def bootstrap_ratios(preds: DataFrame, keys: list[str], n_boot: int = N_BOOT, se
             own, n = r[mask], int(sizes[band].sum())
             if not len(own):
                 continue
-            for b in range(n_boot):
-                # The division is the same in every chunk, as it is drawn from the same seed.
-                part = np.random.default_rng([seed, k, b]).multinomial(n, sizes[band] / n)[chunk]
+            for b, part in enumerate(chunk_draws(sizes[band], chunk, n_boot, [seed, k])):
                 drawn = np.random.default_rng([seed, k, b, chunk]).integers(0, len(own), part)
                 out.append((band, b, own[drawn].sum() / n))
         return pd.DataFrame(out, columns=["band", "b", "m"])

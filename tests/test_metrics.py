@@ -73,3 +73,12 @@ def test_best_candidate_prefers_lower_last_hour_then_smaller_id(spark):
     rows = [(c, float(y), float(y + d)) for c, d in ((0, 50), (1, 10), (2, 10)) for y in (100, 5000)]
     df = spark.createDataFrame(rows, "candidate long, y double, p double")
     assert M.best_candidate(df).first()["candidate"] == 1
+
+
+def test_chunks_agree_on_how_draws_are_divided():
+    sizes = np.array([500, 0, 20, 3000, 1480])
+    draws = np.stack([M.chunk_draws(sizes, chunk, 4000, [7, 1]) for chunk in range(5)])
+    assert (draws.sum(0) == 5000).all() and (draws[1] == 0).all()
+    share = sizes / 5000
+    assert draws.mean(1) == pytest.approx(sizes, rel=0.05)
+    assert draws.std(1) == pytest.approx(np.sqrt(5000 * share * (1 - share)), rel=0.1)
