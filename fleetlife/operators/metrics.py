@@ -349,25 +349,23 @@ def residual_histogram(resid: DataFrame, bins: int = 30) -> DataFrame:
 
 
 def residual_qq(resid: DataFrame, grid: int = 99) -> DataFrame:
-    """Residual quantiles (linear interpolation) against fitted normal quantiles at q = 1/(grid+1) ... grid/(grid+1)."""
+    """Residual quantiles (linear interpolation) against fitted normal quantiles at q = 1/(grid+1) ... grid/(grid+1).
+
+    Residuals are ranked by a distributed sort, and only the two beside each quantile are fetched.
+    """
     qs = [round((i + 1) / (grid + 1), 10) for i in range(grid)]
-    stats = resid.agg(
-        F.percentile(F.col("r"), F.array(*[F.lit(q) for q in qs])).alias("_q"),
-        F.avg("r").alias("_m"),
-        F.stddev_pop("r").alias("_s"),
-    )
-    grid_rows = F.array(
-        *[
-            F.struct(F.lit(i + 1).alias("i"), F.lit(q).alias("q"), F.lit(C.normal_quantile(q)).alias("z"))
-            for i, q in enumerate(qs)
-        ]
-    )
-    per_q = stats.select("_q", "_m", "_s", F.explode(grid_rows).alias("_g"))
-    return per_q.select(
-        F.col("_g.q").alias("q"),
-        F.element_at("_q", F.col("_g.i")).alias("sample_q"),
-        (F.col("_m") + F.col("_s") * F.col("_g.z")).alias("normal_q"),
-    )
+    known = resid.where("r is not null").select("r", F.xxhash64(*resid.columns).alias("tie"))
+    mo = residual_moments(known).first()
+    places = [(mo["n"] - 1) * q for q in qs] if mo["n"] else []
+    wanted = {f(place) + 1 for place in places for f in (math.floor, math.ceil)}
+    # Equal residuals are told apart by a hash, so that no task gets all of them.
+    ranked = global_prefix(known, [F.col("r").asc(), F.col("tie").asc()], name="i") if wanted else None
+    value = {x["i"]: x["r"] for x in ranked.where(F.col("i").isin(wanted)).collect()} if wanted else {}
+    rows = [(q, None, None) for q in qs]
+    for k, place in enumerate(places):
+        low, high = value[math.floor(place) + 1], value[math.ceil(place) + 1]
+        rows[k] = (qs[k], low + (high - low) * (place % 1), mo["m"] + mo["s"] * C.normal_quantile(qs[k]))
+    return resid.sparkSession.createDataFrame(rows, "q double, sample_q double, normal_q double")
 
 
 def residual_normality(resid: DataFrame, keys: list[str]) -> DataFrame:
