@@ -236,7 +236,6 @@ class EpisodeBuckets:
                 "last_complete",
                 F.when(F.coalesce(F.col("cut_complete"), F.lit(False)), F.col("cut_ts")).otherwise(F.col("prev_complete")),
             )
-            .drop("prev_complete")
         )
 
     def summary(self) -> DataFrame:
@@ -257,6 +256,11 @@ class EpisodeBuckets:
             C.seconds_between(F.col("last_complete"), first).alias("max_rul_s"),
         )
 
+    def cut_buckets(self) -> DataFrame:
+        """The buckets that faults cut, as their episodes see them, with the latest complete bucket before each."""
+        means = [F.col(f"cut_{c}").alias(c) for c in C.CHANNEL_COLUMNS]
+        return self.episodes.select(*EPISODE, F.col("cut_ts").alias("bucket_ts"), "prev_complete", *means)
+
     def longer_than(self, min_rows: int) -> EpisodeBuckets:
         """The same tables without the episodes of ``min_rows`` complete buckets or fewer."""
         found = copy(self)

@@ -15,7 +15,7 @@ from fleetlife.operators import metrics as M
 from fleetlife.operators import requests as R
 from fleetlife.operators import windows as W
 from fleetlife.plans.telemetry import events
-from fleetlife.session import ensure_utc
+from fleetlife.session import ensure_utc, scratch_path
 from fleetlife.sources import tables
 
 BUNDLE = FT.BUNDLE
@@ -71,18 +71,41 @@ def scored_history(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
     books, weights = _books_with_weights(spark, root)
     known = events(spark, root).join(books.select("device").distinct(), "device", "left_semi")
-    scalers = tables.read_table(spark, root, "model_scalers")
-    scaled = FT.scoring_features(B.labelled_buckets(known), books, scalers, ["device", "episode", "rul_s"])
-    in_time = Window.partitionBy(*EPISODE).orderBy("bucket_ts")
+    return score_episodes(B.episode_buckets(known), books, tables.read_table(spark, root, "model_scalers"), weights)
+
+
+def score_episodes(found: B.EpisodeBuckets, books: DataFrame, scalers: DataFrame, weights: DataFrame) -> DataFrame:
+    """Predictions ``p`` for the windows of all episodes, with ``y`` and ``next_y``.
+
+    Episodes of a trolley share its history, so each window of the history is scored once and looked up by all of
+    them. Only the window that ends in the bucket which a fault cuts is scored for its episode alone.
+    """
+    of_device = [*BUNDLE, "device"]
+    history = FT.scoring_features(found.device_buckets, books, scalers, ["device"])
+    in_time = Window.partitionBy(*of_device).orderBy("bucket_ts").rowsBetween(1 - W.SIZE, 0)
+    history = history.select(*of_device, "bucket_ts", F.collect_list(W.feature_row()).over(in_time).alias("x"))
+    cuts = FT.scoring_features(found.cut_buckets(), books, scalers, ["device", "episode", "prev_complete"])
+    before = history.select(*of_device, F.col("bucket_ts").alias("prev_complete"), "x")
+    # The newest rows before the cut, and the cut bucket itself.
+    kept = F.slice("x", F.greatest(F.size("x") - (W.SIZE - 2), F.lit(1)), F.lit(W.SIZE - 1))
+    cuts = cuts.withColumn("row", F.array(W.feature_row())).join(before, [*of_device, "prev_complete"])
+    cuts = cuts.select(*EPISODE, "bucket_ts", F.concat(kept, "row").alias("x"))
+    shared = history.select(*of_device, F.lit(0).cast("long").alias("episode"), "bucket_ts", "x")
+    windows = shared.unionByName(cuts).where(F.size("x") == F.lit(W.SIZE))
+    path = scratch_path(books.sparkSession, "scored-windows")
+    scored = score_stored(windows, weights, [*EPISODE, "bucket_ts"], W.SIZE)
+    scored.write.parquet(path)
+    scored = books.sparkSession.read.schema(scored.schema).parquet(path)
+
     y = F.least(F.col("rul_s"), F.lit(int(MAX_RUL_S))).cast("long")
-    windows = (
-        scaled.withColumn("y", y)
-        .withColumn("next_y", F.lead("y").over(in_time))
-        .withColumn("x", F.collect_list(W.feature_row()).over(in_time.rowsBetween(1 - W.SIZE, 0)))
-        .where(F.size("x") == F.lit(W.SIZE))
-    )
-    scored = score_stored(windows, weights, [*EPISODE, "bucket_ts", "y", "next_y"], W.SIZE)
-    return scored.withColumnRenamed("rul_s", "p")
+    next_y = F.lead("y").over(Window.partitionBy("device", "episode").orderBy("bucket_ts"))
+    labelled = found.labelled().select("device", "episode", "bucket_ts", y.alias("y")).withColumn("next_y", next_y)
+    own = scored.where("episode > 0").withColumnRenamed("rul_s", "own")
+    looked_up = labelled.join(scored.where("episode = 0").drop("episode"), ["device", "bucket_ts"])
+    # A cut bucket can be complete for its episode alone, so its own prediction may have no shared one beside it.
+    both = looked_up.join(own, [*EPISODE, "bucket_ts"], "left_anti").withColumnRenamed("rul_s", "p")
+    alone = labelled.join(own, ["device", "episode", "bucket_ts"]).withColumnRenamed("own", "p")
+    return both.unionByName(alone).select(*EPISODE, "bucket_ts", "y", "next_y", "p")
 
 
 def stored_model_backtest(spark: SparkSession, root: str) -> DataFrame:
