@@ -244,10 +244,10 @@ def apply_cutoffs(measured: DataFrame, chosen: DataFrame, rules: tuple[str, ...]
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``measures`` and ``kept`` to ``docs`` (doc_id, text), with cutoffs learnt from ``labels`` (doc_id, quality).
 
-    Rows with a null doc_id have no label but are judged like others. Repeated labels count once per row.
+    Rows with a null doc_id have no label but are judged like others. Of repeated labels, the smallest counts.
     Without labels only the base rules reject: fewer than 10 words, or over 20 % of the words in repeated windows.
     """
-    known = labels.where(F.col("doc_id").isNotNull()).select("doc_id", "quality").dropDuplicates(["doc_id"])
+    known = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     # Measured before the join, so that no text is shuffled.
     measured = with_measures(docs.select("doc_id", "text")).select("doc_id", "measures")
     return apply_cutoffs(with_measures(docs), choose_cutoffs(measured.join(known, "doc_id")))

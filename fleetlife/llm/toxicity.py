@@ -247,8 +247,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column) -> Data
 
     The training sample is the first documents of each label in the order of a hash of their doc_id, at most
     ``TOXIC_SAMPLE`` and ``CLEAN_SAMPLE``. Null and blank texts score 0, and so does everything if the labels do not
-    show both kinds. Rows with a null doc_id are scored, but never trained on.
+    show both kinds. Of repeated labels, the smallest counts. Rows with a null doc_id are scored, but never trained on.
     """
+    labels = labels.groupBy("doc_id").agg(F.min("toxic").alias("toxic"))
     known = docs.select("doc_id", "text").where(~held_out).join(labels.select("doc_id", "toxic"), "doc_id")
     order = F.xxhash64("doc_id")
     # The ids are chosen before their texts are fetched.
