@@ -78,3 +78,21 @@ def validation_tail(train_windows: DataFrame, fraction: float = VALIDATION_FRACT
     n = ranked.count()
     n_fit = floor((Fraction(1) - Fraction(str(fraction))) * n)
     return ranked.select(*keys, F.when(F.col("_pos") <= F.lit(n_fit), "fit").otherwise("validation").alias("role"))
+
+
+def fitted_windows(episodes: DataFrame, fraction: float = VALIDATION_FRACTION) -> DataFrame:
+    """The same tail from one row per training episode with its ``n_windows``: adds ``n_fit``, those that are fitted.
+
+    The first ``n_fit`` windows of an episode are 'fit', the others 'validation'.
+    """
+    ranked = global_prefix(episodes, [F.col("device").asc(), F.col("episode").asc()], F.col("n_windows"), "_earlier")
+    n = ranked.agg(F.sum("n_windows").alias("n")).first()["n"] or 0
+    left = F.lit(floor((Fraction(1) - Fraction(str(fraction))) * n)) - F.col("_earlier")
+    return ranked.withColumn("n_fit", F.least(F.greatest(left, F.lit(0)), "n_windows").cast("long")).drop("_earlier")
+
+
+def device_groups(devices: DataFrame, groups: int, seed: int = SEED) -> DataFrame:
+    """Deal distinct devices at random into ``fold`` 1 to ``groups``, whose sizes differ by one at most."""
+    order = [C.seeded_rank_key(seed, F.col("device")).asc(), F.col("device").asc()]
+    ranked = global_prefix(devices.select("device").distinct(), order, name="_draw")
+    return ranked.select("device", (F.pmod(F.col("_draw") - F.lit(1), F.lit(groups)) + F.lit(1)).cast("long").alias("fold"))

@@ -3,7 +3,8 @@
 A window is ``size`` consecutive cycles of one episode. The feature rows are
 collected over a sliding row frame of a window partitioned by episode, so a
 window is built next to its rows in one pass, with no join back; episodes are
-bucket-level (at most one row per minute of history).
+bucket-level (at most one row per minute of history). Training and scoring
+read blocks of rows instead and cut the windows in the workers.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from fleetlife.functions import columns as C
 
 SIZE = 30
+#: Windows that start in one block of rows.
+BLOCK_WINDOWS = 240
 WINDOW_KEY = ["device", "episode", "window_start"]
 
 
@@ -58,6 +61,34 @@ def window_targets(features: DataFrame, size: int = SIZE) -> DataFrame:
     return ends.select("device", "episode", start, F.col("label").cast("double").alias("y"))
 
 
+def window_blocks(features: DataFrame, carry: list[str], size: int = SIZE, block: int = BLOCK_WINDOWS) -> DataFrame:
+    """Rows of each episode in overlapping blocks, from which workers cut the windows themselves.
+
+    Neighbouring windows share all rows but one, so a table of windows holds every row ``size`` times. A block holds the
+    rows of ``block`` windows once, and repeats only the ``size - 1`` rows that reach into the next one.
+
+    Returns ``device, episode``, the columns ``carry`` (constant in an episode), ``first_start`` (the cycle at which the
+    first window starts), ``n_windows``, ``rows`` (all feature rows end to end) and ``labels``. Blocks are dealt to
+    partitions by their own key, so a device with a long history is spread over many.
+    """
+    key = ["device", "episode", "_block"]
+    number = lambda cycle: F.floor(cycle / F.lit(block)).cast("long")
+    first, last = number(F.greatest(F.col("cycle") - F.lit(size), F.lit(0))), number(F.col("cycle") - F.lit(1))
+    parts = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    row = F.struct("cycle", feature_row().alias("row"), F.col("label").cast("double").alias("label"))
+    rows = features.select("device", "episode", *carry, row.alias("_row"), F.explode(F.sequence(first, last)).alias("_block"))
+    blocks = rows.repartition(parts, *key).groupBy(*key, *carry).agg(F.sort_array(F.collect_list("_row")).alias("_rows"))
+    return blocks.where(F.size("_rows") >= F.lit(size)).select(
+        "device",
+        "episode",
+        *carry,
+        (F.col("_block") * F.lit(block) + F.lit(1)).alias("first_start"),
+        (F.size("_rows") - F.lit(size - 1)).cast("long").alias("n_windows"),
+        F.flatten(F.col("_rows.row")).alias("rows"),
+        F.col("_rows.label").alias("labels"),
+    )
+
+
 def decimate_windows(windows: DataFrame, every: int) -> DataFrame:
     """Keep the rows at offsets 0, k, 2k, ... of each window: ``ceil(size / k)`` rows.
 

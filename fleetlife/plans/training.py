@@ -121,8 +121,7 @@ def split_rows(spark: SparkSession, root: str) -> DataFrame:
 def windows_from_features(features: DataFrame, spark: SparkSession) -> DataFrame:
     """Split episodes, cut every full 30-step window, and store the train and test window tables.
 
-    The stored table (under the checkpoint folder) is what later stages read,
-    so fitting and evaluation never recompute the buckets.
+    Fitting and scoring read the smaller table of ``blocks_from_features``.
     """
     split = S.episode_split(features)
     windows = W.sliding_windows(features, step=1).join(split, ["device", "episode"])
@@ -131,6 +130,38 @@ def windows_from_features(features: DataFrame, spark: SparkSession) -> DataFrame
     return window_store.read_windows(spark, path, windows.schema)
 
 
+def store_blocks(features: DataFrame, episodes: DataFrame) -> DataFrame:
+    """Store the rows of all windows in blocks, with the columns of ``episodes`` (one row for each), and read them back.
+
+    ``n_fit``, given for an episode, is turned into the number for each block. Fitting scans this table once an epoch.
+    """
+    spark = features.sparkSession
+    carry = [c for c in episodes.columns if c not in ("device", "episode")]
+    blocks = W.window_blocks(features.join(episodes, ["device", "episode"]), carry)
+    left = F.greatest(F.col("n_fit") - F.col("first_start") + F.lit(1), F.lit(0))
+    blocks = blocks.withColumn("n_fit", F.least(left, "n_windows"))
+    path = scratch_path(spark, "window-blocks")
+    blocks.write.parquet(path)
+    return spark.read.schema(blocks.schema).parquet(path)
+
+
+def blocks_from_features(features: DataFrame) -> DataFrame:
+    """Stored blocks of all training and test windows; the last fifth of the training windows is for validation."""
+    windows = W.count_windows(features).select("device", "episode", "n_windows")
+    episodes = S.episode_split(features).join(windows, ["device", "episode"])
+    fitted = S.fitted_windows(episodes.where(F.col("split") == F.lit("train"))).select("device", "episode", "n_fit")
+    n_fit = F.coalesce("n_fit", F.lit(0)).cast("long").alias("n_fit")
+    tagged = episodes.join(fitted, ["device", "episode"], "left")
+    return store_blocks(features, tagged.select("device", "episode", "split", n_fit, F.lit(0).cast("long").alias("fold")))
+
+
+def blocks_by_device_group(features: DataFrame, groups: int) -> DataFrame:
+    """Stored blocks of all windows, none for validation; ``fold`` is the group of the device among those with windows."""
+    windows = W.count_windows(features).where("n_windows > 0")
+    folds = S.device_groups(windows, groups)
+    return store_blocks(features, windows.join(folds, "device").select("device", "episode", "fold", F.col("n_windows").alias("n_fit")))
+
+
 def targets_from_features(features: DataFrame) -> DataFrame:
     """Key, split and target of every training window; what needs no matrix reads these instead of the stored windows."""
     return W.window_targets(features).join(S.episode_split(features), ["device", "episode"])

@@ -1,9 +1,11 @@
 """Windows over hand-made feature rows: where they start, what they hold and what counts them."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fleetlife.functions import columns as C
+from fleetlife.model.training import cut_windows
 from fleetlife.operators import splits as S
 from fleetlife.operators import windows as W
 
@@ -31,6 +33,32 @@ def test_targets_equal_those_of_the_windows(features):
     assert sorted(W.window_targets(features).select(columns).collect()) == sorted(W.sliding_windows(features).select(columns).collect())
 
 
+@pytest.mark.parametrize("block", [3, 240])
+def test_windows_cut_from_blocks_equal_stored_ones(features, block):
+    blocks = W.window_blocks(features, [], block=block)
+    cut = {}
+    for b in blocks.collect():
+        x = cut_windows(np.array(b["rows"]), b["n_windows"], W.SIZE)
+        for i in range(b["n_windows"]):
+            cut[b["device"], b["episode"], b["first_start"] + i] = (x[i].tolist(), b["labels"][i + W.SIZE - 1])
+    assert cut == {tuple(r)[:3]: (r["x"], r["y"]) for r in W.sliding_windows(features).collect()}
+
+
+def test_validation_tail_by_episode_equals_that_by_window(spark):
+    sizes = [("a", 1, 4), ("a", 2, 0), ("b", 1, 9), ("c", 1, 3), ("c", 2, 2)]
+    episodes = spark.createDataFrame(sizes, "device string, episode long, n_windows long")
+    fitted = {tuple(r)[:2]: r["n_fit"] for r in S.fitted_windows(episodes).collect()}
+    windows = episodes.select("device", "episode", F.explode(F.expr("slice(sequence(1, 9), 1, int(n_windows))")).alias("window_start"))
+    roles = S.validation_tail(windows).where("role = 'fit'").groupBy("device", "episode").count().collect()
+    assert {k: n for k, n in fitted.items() if n} == {tuple(r)[:2]: r["count"] for r in roles}
+
+
+def test_device_groups_differ_by_one_at_most(spark):
+    devices = spark.createDataFrame([(f"d{i % 8}",) for i in range(20)], "device string")
+    sizes = S.device_groups(devices, 3).groupBy("fold").count().collect()
+    assert sorted((r["fold"], r["count"]) for r in sizes) == [(1, 3), (2, 3), (3, 2)]
+
+
 def test_counts_and_thinned_windows(features):
     counts = {tuple(r)[:2]: tuple(r)[2:] for r in W.count_windows(features).collect()}
     assert counts == {("a", 1): (35, 6, 2), ("a", 2): (30, 1, 1), ("b", 1): (29, 0, 0)}
