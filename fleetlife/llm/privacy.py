@@ -30,8 +30,6 @@ CONTEXT_WORDS = 8
 LEAST_CONTEXTS = 3
 #: Share of a value's information that a word may reveal.
 MAX_DISCLOSURE = 0.8
-#: Revealing pairs held in a worker at once; more of them take further passes.
-PAIRS_PER_PASS = 200_000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -165,12 +163,16 @@ def revealing_terms(
     )
 
 
-def spans_with_terms(text: str | None, found: list | None, terms: dict[str, set[str]]) -> list[Span]:
-    """Personal data in a text, or the spans ``found`` before, and the words that reveal a value which the text holds."""
-    spans = personal_spans(text) if found is None else [(x["start"], x["end"], x["kind"]) for x in found]
-    told = set().union(*(terms.get(value_of(text, x), ()) for x in spans if x[2] != TERM)) if terms else set()
-    if told:
-        taken = covered(spans)
+def values_in(text: str | None) -> list[str]:
+    """The protected values that a text holds, each once."""
+    return sorted({value_of(text, span) for span in personal_spans(text)})
+
+
+def spans_with_terms(text: str | None, terms: list[str] | None) -> list[Span]:
+    """Personal data in a text, and the words among ``terms`` outside of it."""
+    spans = personal_spans(text)
+    if terms is not None and len(terms):
+        told, taken = set(terms), covered(spans)
         for match in _WORD.finditer(text):
             if match[0].lower() in told and not any(a < match.end() and match.start() < b for a, b, _ in taken):
                 spans.append((*match.span(), TERM))
@@ -188,26 +190,33 @@ def mask(text: str | None, spans: list[Span]) -> str | None:
     return "".join([*out, text[done:]])
 
 
+def told_terms(texts: DataFrame, revealing: DataFrame) -> DataFrame:
+    """(digest, terms) for each text that holds a value which some of the corpus's words reveal; stored once.
+
+    What a text's values are revealed by depends on the text alone, so copies share one row.
+    """
+    held = texts.select("digest", F.explode(F.udf(values_in, "array<string>", useArrow=True)("text")).alias("value")).distinct()
+    told = held.join(revealing.select("value", "term"), "value").groupBy("digest").agg(F.collect_set("term").alias("terms"))
+    path = scratch_path(texts.sparkSession, "privacy-told")
+    told.write.parquet(path)
+    return texts.sparkSession.read.schema("digest string, terms array<string>").parquet(path)
+
+
 def mark(docs: DataFrame, revealing: DataFrame, masked: bool = False) -> DataFrame:
     """Add ``spans``, an array of (start, end, kind): personal data, and words that reveal it where it occurs.
 
-    With ``masked``, ``text`` is masked instead and no column added. ``revealing`` has the pairs (value, term); they
-    are handed out in parts of bounded size, one pass each, and usually fit one. Other columns stay.
+    With ``masked``, ``text`` is masked instead and no column added. ``revealing`` has the pairs (value, term), of any
+    number: they are joined to the texts that hold their value. Other columns stay; a column ``spans`` is replaced.
     """
-    kind = "array<struct<start:int,end:int,kind:string>>"
-    parts = max(1, -(-revealing.count() // PAIRS_PER_PASS))
-    text, spans = F.col("text").cast("string"), F.lit(None).cast(kind)
-    for part in range(parts):
-        terms: dict[str, set[str]] = {}
-        rows = revealing.where(F.pmod(F.xxhash64("value"), F.lit(parts)) == part)
-        for value, term in rows.select("value", "term").collect():
-            terms.setdefault(value, set()).add(term)
-        if masked and part == parts - 1:
-            last = lambda text, found, terms=terms: mask(text, spans_with_terms(text, found, terms))
-            return docs.withColumn("text", F.udf(last, "string", useArrow=True)(text, spans))
-        more = lambda text, found, terms=terms: spans_with_terms(text, found, terms)
-        spans = F.udf(more, kind, useArrow=True)(text, spans)
-    return docs.withColumn("spans", spans)
+    text = F.col("text").cast("string")
+    # The document travels as one column, so that none of its names can clash.
+    rows = docs.select(F.struct("*").alias("row"), text.alias("text"), F.sha2(text.cast("binary"), 256).alias("digest"))
+    found = rows.join(told_terms(rows.select("text", "digest"), revealing), "digest", "left")
+    if masked:
+        new = F.udf(lambda text, terms: mask(text, spans_with_terms(text, terms)), "string", useArrow=True)
+    else:
+        new = F.udf(spans_with_terms, "array<struct<start:int,end:int,kind:string>>", useArrow=True)
+    return found.select(F.col("row").withField("text" if masked else "spans", new("text", "terms")).alias("row")).select("row.*")
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
