@@ -7,8 +7,9 @@ The kernel is approximated by a set of landmark words, and the machine is traine
 kernel is a sum over subsequences, the trained machine can be folded into one weight for each subsequence, so scoring a
 word costs one table look-up for each of its subsequences, whatever the number of landmarks.
 
-Labels are known for documents only. A toxic document has at least one toxic sentence: training starts from its
-sentences with the most suspicious words and moves to those that the machine itself finds worst.
+Labels are known for documents only. All sentences of a clean document count as clean. A toxic document has at least one
+toxic sentence: training starts from its sentences with the most suspicious words and moves to those that the machine
+itself finds worst.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ TOXIC_SAMPLE = 700
 CLEAN_SAMPLE = 700
 TOXIC_LANDMARKS = 100
 COMMON_LANDMARKS = 40
+#: Cost of a sentence on the wrong side; chosen on training rows.
+PENALTY = 3000.0
 #: Score from which a document is called toxic.
 THRESHOLD = 0.7
 
@@ -118,19 +121,18 @@ class ToxicityModel:
                     owners.append(i)
         if not used:
             return np.zeros(len(texts))
-        margins = self.word_margins(list(numbers))
-        worst = np.maximum.reduceat(margins[used], np.append(0, ends[:-1])) + self.bias
-        margin, sentences = evidence(worst, np.array(owners), len(texts))
+        margins = np.add.reduceat(self.word_margins(list(numbers))[used], np.append(0, ends[:-1])) + self.bias
+        margin, sentences = evidence(margins, np.array(owners), len(texts))
         return np.where(sentences > 0, squash(margin, self.slope, self.middle), 0.0)
 
 
-def evidence(worst: np.ndarray, owners: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each document's evidence from the margins of its sentences' worst words, and its number of sentences.
+def evidence(margins: np.ndarray, owners: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's evidence from the margins of its sentences, and its number of sentences.
 
     Toxic sentences add up, but a long text has more chances of one by accident, which the root of its length offsets.
     """
     sentences = np.bincount(owners, minlength=n)
-    return np.bincount(owners, np.maximum(worst, 0), n) / np.sqrt(np.maximum(sentences, 1)), sentences
+    return np.bincount(owners, np.maximum(margins, 0), n) / np.sqrt(np.maximum(sentences, 1)), sentences
 
 
 def choose_landmarks(toxic: list[set[str]], clean: list[set[str]]) -> tuple[list[str], dict[str, float]]:
@@ -166,6 +168,16 @@ def landmark_vectors(words: Sequence[str], codes: np.ndarray, basis: np.ndarray)
     return out
 
 
+def sentence_vectors(rows: np.ndarray, flat: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """The sum of each sentence's word vectors; ``flat`` lists the words' rows, and ``heads`` where sentences begin."""
+    out = np.zeros((len(heads), rows.shape[1]), np.float32)
+    ends = np.append(heads[1:], len(flat))
+    for i in range(0, len(heads), 2000):
+        part = heads[i : i + 2000]
+        out[i : i + 2000] = np.add.reduceat(rows[flat[part[0] : ends[i : i + 2000][-1]]], part - part[0])
+    return out
+
+
 def train(texts: Sequence[str], toxic: np.ndarray, rounds: int = 3) -> ToxicityModel | None:
     """Train on labelled documents; None if either class is missing or nothing tells them apart."""
     sentences, owners = [], []
@@ -184,7 +196,6 @@ def train(texts: Sequence[str], toxic: np.ndarray, rounds: int = 3) -> ToxicityM
 
     # One column of subsequence weights for each landmark; their products are the kernel.
     owner, code, value = subsequences(landmarks)
-    table = np.zeros((1 << TABLE_BITS, 0), np.float32)
     used, column = np.unique(code, return_inverse=True)
     marks = np.zeros((len(used), len(landmarks)), np.float32)
     np.add.at(marks, (column, owner), value / lengths_of(owner, code, value, len(landmarks))[owner])
@@ -196,25 +207,21 @@ def train(texts: Sequence[str], toxic: np.ndarray, rounds: int = 3) -> ToxicityM
     heads = np.cumsum([0, *map(len, sentences)])[:-1]
     words = list(numbers)
     rows = landmark_vectors(words, used, marks @ project)
-    size = list(map(len, sentences))
-    owner = np.repeat(owners, size)
-    seen = np.unique(np.column_stack([flat, owner]), axis=0)
-    bad, good = (np.bincount(seen[kind[seen[:, 1]], 0], minlength=len(words)) for kind in (toxic, ~toxic))
-    # Labels may be wrong, so an insult in a clean document is no proof that the word is harmless.
-    suspect = bad * (~toxic).sum() > 3 * good * toxic.sum()
-
-    margins = np.array([suspicion.get(word.strip(".,;:!?"), 0.0) for word in words])
+    vectors = sentence_vectors(rows, flat, heads)
+
+    margins = np.maximum.reduceat(np.array([suspicion.get(word.strip(".,;:!?"), 0.0) for word in words])[flat], heads)
+    suspect = toxic[owners] & (margins > 0)
     for _ in range(rounds):
-        # The worst words of a toxic document stand for its sentences; all words of clean documents count.
+        # A toxic document is represented by its worst sentences, a clean one by all of them.
         top = np.full(len(texts), -np.inf)
-        np.maximum.at(top, owner, margins[flat])
-        witness = np.zeros(len(words), bool)
-        witness[flat[toxic[owner] & (margins[flat] > 0) & (margins[flat] >= top[owner] / 2)]] = True
-        witness &= suspect
-        fit = witness | (good > 0)
-        weights, bias = fit_linear(rows[fit], witness[fit], penalty=300.0)
-        margins = rows @ weights + bias
-    top, _ = evidence(np.maximum.reduceat(margins[flat], heads), owners, len(texts))
+        np.maximum.at(top, owners, margins)
+        witness = suspect & (margins > 0) & (margins >= top[owners] / 2)
+        if not witness.any():
+            break
+        fit = witness | ~toxic[owners]
+        weights, bias = fit_linear(vectors[fit], witness[fit], PENALTY)
+        margins = vectors @ weights + bias
+    top, _ = evidence(margins, owners, len(texts))
     slope, middle = calibrate(top, toxic)
     table = np.zeros((1 << TABLE_BITS, 1), np.float32)
     table[used, 0] = marks @ project @ weights
