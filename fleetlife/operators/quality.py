@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from fleetlife.functions import columns as C
 from fleetlife.sources.tables import POINT_COLUMNS
 
+#: Channels whose bucket means a model is fed.
+CHANNELS = ["temperature", "humidity", "battery", "battery_temperature"]
+
 
 def telemetry_quality_report(points: DataFrame) -> DataFrame:
     """Per trolley: points, relevant points, faults, counted faults, missing values, exact repeats, late rows.
@@ -39,3 +42,21 @@ def telemetry_quality_report(points: DataFrame) -> DataFrame:
         (F.sum(mult) - F.count(F.lit(1))).cast("long").alias("n_repeats"),
         flag(outside).cast("long").alias("n_outside"),
     )
+
+
+def input_drift(buckets: DataFrame, books: DataFrame, scalers: DataFrame) -> DataFrame:
+    """Per model, channel and UTC day: how many bucket means lie outside the range that the model was trained on.
+
+    Only complete buckets of the devices in the model's code book count; a mean on a bound is within.
+    """
+    each = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("mean")) for c in CHANNELS])).alias("each")
+    known = books.select("model_id", "model_version", "device").distinct()
+    means = buckets.dropna(subset=CHANNELS).select("device", F.to_date("bucket_ts").alias("day"), each).select("device", "day", "each.*")
+    key = ["model_id", "model_version", "feature"]
+    return means.join(known, "device").join(scalers, key).groupBy(*key, "day").agg(
+        F.count(F.lit(1)).alias("n_buckets"),
+        F.count(F.when(F.col("mean") < F.col("min_value"), 1)).alias("n_below"),
+        F.count(F.when(F.col("mean") > F.col("max_value"), 1)).alias("n_above"),
+        F.min("mean").alias("lowest"),
+        F.max("mean").alias("highest"),
+    )

@@ -12,6 +12,7 @@ from fleetlife.operators import buckets as B
 from fleetlife.operators import features as FT
 from fleetlife.operators import intervals as I
 from fleetlife.operators import metrics as M
+from fleetlife.operators import quality as Q
 from fleetlife.operators import requests as R
 from fleetlife.operators import windows as W
 from fleetlife.plans.telemetry import events
@@ -132,3 +133,18 @@ def fault_warnings(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(warns & (F.col("y") >= hour), 1)).alias("n_early"),
         F.when(silent.isNull(), F.max("y")).otherwise(after_silence).alias("warned_s"),
     )
+
+
+def range_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the ranges of stored models hold the true remaining life as often as they promise, on the failures on record."""
+    stored = tables.read_table(spark, root, "model_weights").select(*BUNDLE).distinct()
+    ranges = tables.read_table(spark, root, "model_ranges").join(stored, BUNDLE, "left_semi")
+    return I.range_coverage(scored_history(spark, root), ranges)
+
+
+def model_input_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Since when, and how often, stored models are fed readings outside the range they were trained on."""
+    ensure_utc(spark)
+    books, scalers = (tables.read_table(spark, root, name) for name in ("model_codebooks", "model_scalers"))
+    known = events(spark, root).join(books.select("device").distinct(), "device", "left_semi")
+    return Q.input_drift(B.device_bucket_means(known), books, scalers)
