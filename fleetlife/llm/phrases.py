@@ -133,7 +133,8 @@ def count_block(
             for k in range(1, length):
                 phrases = phrases + " " + words[codes[at + k]]
             yield phrases, length, mixed[at] >> shift, counts
-        known = np.where(start == NEVER, np.uint8(NEVER), since[mixed >> shift])
+        # An entry can be older than the phrase's own words, as others share it.
+        known = np.maximum(start, since[mixed >> shift])
 
 
 def scan_shard(blocks: DataFrame, since: np.ndarray, scan: int, shards: int) -> DataFrame:

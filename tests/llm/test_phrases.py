@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from fleetlife.llm import phrases
@@ -65,5 +66,23 @@ def test_small_table_of_frequent_phrases_changes_no_count(spark, rows, tmp_path)
     assert sorted(map(tuple, wide.collect())) == sorted(map(tuple, narrow.collect()))
 
 
+def test_words_that_become_frequent_late_lose_no_count(spark):
+    """In a small table a phrase shares its entry with others that were frequent before its own words were."""
+    rng = random.Random(7)
+    blocks, expected = [], Counter()
+    for lang in "abcdefghijklmnop":
+        for shard in range(3):
+            weights = [rng.choice([0.02, 0.02, 1]) for _ in "stuvwxyz"]
+            codes = []
+            for _ in range(60):
+                piece = rng.choices(range(1, 9), weights, k=6)
+                words = ["_stuvwxyz"[x] for x in piece]
+                expected.update((lang, " ".join(words[i : i + k]), k) for k in range(1, 5) for i in range(7 - k))
+                codes += [*piece, 0]
+            blocks.append((lang, 360, bytearray(np.array(codes, np.int32).tobytes()), ".".join("stuvwxyz"), shard))
+    counts = phrases.phrase_counts(spark.createDataFrame(blocks, phrases.BLOCK_COLUMNS), 12, 3, table_bits=9).collect()
+    assert sorted(map(tuple, counts)) == sorted((*x, n) for x, n in expected.items() if n >= 12)
+
+
 def test_no_documents(spark):
     assert phrases.mine_phrases(spark.createDataFrame([], "lang string, text string")).count() == 0
