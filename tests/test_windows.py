@@ -44,6 +44,29 @@ def test_windows_cut_from_blocks_equal_stored_ones(features, block):
     assert cut == {tuple(r)[:3]: (r["x"], r["y"]) for r in W.sliding_windows(features).collect()}
 
 
+@pytest.fixture
+def long_episode(spark):
+    rows = F.col("id").alias("cycle"), (F.lit(600) - F.col("id")).cast("double").alias("label")
+    channels = [(F.col("id") + k).cast("double").alias(c) for k, c in enumerate(C.FEATURES)]
+    return spark.range(1, 601).select(F.lit("a").alias("device"), F.lit(1).cast("long").alias("episode"), *rows, *channels)
+
+
+@pytest.mark.parametrize("step", [1, 7])
+def test_windows_of_a_long_episode(long_episode, step):
+    found = W.sliding_windows(long_episode.withColumn("split", F.lit("test")), step=step, carry=["split"]).orderBy("window_start").collect()
+    assert [r["window_start"] for r in found] == list(range(1, 572, step))
+    for r in found:
+        cycles = range(r["window_start"], r["window_start"] + 30)
+        assert r["x"] == [[float(i + k) for k in range(5)] for i in cycles] and r["split"] == "test"
+        assert r["labels"] == [600.0 - i for i in cycles] and r["y"] == r["labels"][-1]
+
+
+def test_windows_are_not_shuffled_once_cut(long_episode, capsys):
+    W.sliding_windows(long_episode).explain()
+    after, cut, _ = capsys.readouterr().out.partition("Generate")
+    assert cut and "Exchange" not in after
+
+
 def test_validation_tail_by_episode_equals_that_by_window(spark):
     sizes = [("a", 1, 4), ("a", 2, 0), ("b", 1, 9), ("c", 1, 3), ("c", 2, 2)]
     episodes = spark.createDataFrame(sizes, "device string, episode long, n_windows long")
