@@ -61,8 +61,18 @@ def test_windows_of_a_long_episode(long_episode, step):
         assert r["labels"] == [600.0 - i for i in cycles] and r["y"] == r["labels"][-1]
 
 
-def test_windows_are_not_shuffled_once_cut(long_episode, capsys):
-    W.sliding_windows(long_episode).explain()
+def test_attached_rows_of_a_long_episode(long_episode):
+    keys = W.window_targets(long_episode).withColumn("split", F.lit("train"))
+    repeated = keys.unionByName(keys.where("window_start = 31"))
+    rows = W.attach_window_features(repeated, long_episode.where("cycle != 300")).select("window_start", "pos", "cycle", "label").collect()
+    starts = [*range(1, 572), 31]
+    assert sorted(map(tuple, rows)) == sorted((a, k + 1, a + k, 600.0 - a - k) for a in starts for k in range(30) if a + k != 300)
+
+
+@pytest.mark.parametrize("kind", ["windows", "steps"])
+def test_windows_are_not_shuffled_once_cut(long_episode, kind, capsys):
+    keys = W.window_targets(long_episode).withColumn("split", F.lit("train"))
+    (W.sliding_windows(long_episode) if kind == "windows" else W.attach_window_features(keys, long_episode)).explain()
     after, cut, _ = capsys.readouterr().out.partition("Generate")
     assert cut and "Exchange" not in after
 
