@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 import numpy as np
 
+from fleetlife.operators import anchors
 from fleetlife.operators.anchors import assign_anchors
 
 T0 = datetime(2024, 3, 4)
@@ -79,3 +80,17 @@ def test_independent_of_partitioning(spark):
     a = run(spark, rows, chunk_s=300)
     b = run(spark, list(reversed(rows)), chunk_s=1800)
     assert a == b
+
+
+def test_crowded_chunks_are_cut_and_rows_keep_their_readings(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    times = np.cumsum(rng.exponential(9.0, size=2000)).round(1)
+    times = np.concatenate([times, times[:500]])
+    rows = [("K", to_ts(float(t)), i) for i, t in enumerate(times)] + [("L", to_ts(5.0), None)]
+    monkeypatch.setattr(anchors, "CHUNK_ROWS", 150)
+    sizes = anchors._in_chunks(spark.createDataFrame(rows, "key string, ts timestamp, i int").selectExpr("key", "unix_micros(ts) _us"), ["key"], 86_400_000_000)
+    assert sizes.groupBy("key", "_chunk").count().agg({"count": "max"}).first()[0] < 450
+    got = assign_anchors(spark.createDataFrame(rows, "key string, ts timestamp, i int"), ["key"], carry=["i"]).collect()
+    want = brute_force([float(t) for t in times], 60)
+    assert {r["i"]: (r["bucket_ts"] - T0).total_seconds() for r in got} == {i: want[float(t)] for i, t in enumerate(times)} | {None: 5.0}
+    assert len(got) == len(rows)
