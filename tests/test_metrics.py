@@ -36,6 +36,13 @@ def test_empty_band_is_null(spark):
     assert got["last"] == (0, None)
 
 
+def splitmix64(x):
+    mask = 2**64 - 1
+    x = ((x ^ (x & mask) >> 30) & mask) * 0xBF58476D1CE4E5B9 & mask
+    x = (x ^ x >> 27) * 0x94D049BB133111EB & mask
+    return x ^ x >> 31
+
+
 def test_bootstrap_constant_and_zero_residuals(spark):
     const = spark.createDataFrame([(f"k{i}", 100.0, 90.0) for i in range(20)], "k string, y double, p double")
     for fn in (M.bootstrap_ratios, M.bootstrap_ratios_poisson):
@@ -69,6 +76,24 @@ def test_poisson_counts_are_not_capped():
     assert M.poisson_one(np.array([1 - 2.0**-53]))[0] > 15
 
 
+def test_poisson_weights_from_the_table_are_exact():
+    table = M.poisson_table()
+    hashes = np.random.default_rng(3).integers(0, 2**64, 300, dtype=np.uint64)
+    weights = M.poisson_weights(hashes, 1000, table)
+    draws = M.hashed_draws(hashes, 1000)
+    assert int(draws[0, 0]) == splitmix64(int(hashes[0]) + 0x9E3779B97F4A7C15)
+    assert (weights == M.poisson_one(M.unit_numbers(draws))).all()
+    assert (table[(draws >> np.uint64(48)).astype(np.int64)] < 0).any()
+
+
+def test_poisson_bootstrap_does_not_depend_on_partitions(spark):
+    rows = [(i, float(i * 37 % 15000), float(i * 91 % 14000)) for i in range(500)]
+    df = spark.createDataFrame(rows, "k long, y double, p double")
+    one, many = (M.bootstrap_ratios_poisson(df.repartition(n), ["k"], n_boot=40).orderBy("band", "level").collect() for n in (1, 7))
+    for a, b in zip(one, many, strict=True):
+        assert tuple(a)[:3] == tuple(b)[:3] and tuple(a)[3:] == pytest.approx(tuple(b)[3:], rel=1e-9)
+
+
 def test_best_candidate_prefers_lower_last_hour_then_smaller_id(spark):
     rows = [(c, float(y), float(y + d)) for c, d in ((0, 50), (1, 10), (2, 10)) for y in (100, 5000)]
     df = spark.createDataFrame(rows, "candidate long, y double, p double")
