@@ -23,6 +23,8 @@ BLOCK_ROWS = 8192
 #: Rounding allowance of the distance bounds; a pair this close to the threshold is decided by its own cosine.
 MARGIN = 1e-6
 STEP_PAIRS = 200_000
+#: Nodes of a level are compared in groups of like radius, so that one bound serves a whole group.
+RADIUS_GROUPS = (1e-6, *RADII[::-1])
 
 
 def cover(x: np.ndarray, radius: float) -> np.ndarray:
@@ -52,6 +54,8 @@ class CoverTree:
 
     def __init__(self, x: np.ndarray):
         levels = [np.zeros(len(x), int)]
+        # Single precision may choose other centres, but the radii are measured in double precision below.
+        single = x.astype(np.float32)
         for radius in RADII:
             label = np.arange(len(x))
             order = np.argsort(levels[-1], kind="stable")
@@ -60,12 +64,12 @@ class CoverTree:
                     # The parent's centre comes first, so it is a centre again.
                     members = np.sort(members)
                     members = np.append(levels[-1][members[0]], members[members != levels[-1][members[0]]])
-                    label[members] = members[cover(x[members], radius)]
+                    label[members] = members[cover(single[members], radius)]
             levels.append(label)
         levels.append(np.arange(len(x)))
         keys = [key for a, b in zip(levels, levels[1:], strict=False) for key in (a != b, b)]
         self.order = np.lexsort(keys[::-1])
-        self.x = x[self.order]
+        self.x, self.single = x[self.order], single[self.order]
         heads = [np.flatnonzero(np.diff(level[self.order], prepend=-1)) for level in levels]
         self.heads = [np.append(head, len(x)) for head in heads]
         self.first = [np.searchsorted(b, a) for a, b in zip(self.heads, self.heads[1:], strict=False)]
@@ -118,19 +122,28 @@ def link_blocks(a: CoverTree, b: CoverTree, weight_a: np.ndarray, weight_b: np.n
 
 
 def _open(level: int, a: CoverTree, b: CoverTree, i: np.ndarray, j: np.ndarray, reach: float) -> list:
-    """Children pairs of node pairs. Large pairs are compared by matrix product, and only near children returned."""
+    """Children pairs of node pairs. Large pairs are compared by matrix product, and only near children returned.
+
+    The product is in single precision, with room for its rounding; what it lets pass is measured again when opened.
+    """
     a0, a1, b0, b1 = a.first[level][i], a.first[level][i + 1], b.first[level][j], b.first[level][j + 1]
     pairs = (a1 - a0) * (b1 - b0)
     large = pairs > 4096
     out = []
     for p, q, r, s in zip(a0[large], a1[large], b0[large], b1[large], strict=True):
-        theirs = b.x[b.heads[level + 1][r:s]]
-        for k in range(p, q, 1024):
-            stop = min(k + 1024, q)
-            apart = distance(a.x[a.heads[level + 1][k:stop]] @ theirs.T)
-            apart -= a.radius[level + 1][k:stop, None] + b.radius[level + 1][r:s]
-            near = np.nonzero(apart <= reach + MARGIN)
-            out.append((level + 1, near[0] + k, near[1] + r))
+        room = (a.x.shape[1] + 4) * np.finfo(np.float32).eps
+        group = np.digitize(b.radius[level + 1][r:s], RADIUS_GROUPS)
+        for theirs in (np.flatnonzero(group == g) + r for g in np.unique(group)):
+            vectors = b.single[b.heads[level + 1][theirs]].T
+            widest = reach + MARGIN + b.radius[level + 1][theirs].max()
+            for k in range(p, q, 1024):
+                stop = min(k + 1024, q)
+                least = 1 - (widest + a.radius[level + 1][k:stop]) ** 2 / 2 - room
+                cosine = a.single[a.heads[level + 1][k:stop]] @ vectors
+                i, j = np.divmod(np.flatnonzero(cosine >= least.astype(np.float32)[:, None]), len(theirs))
+                near = distance(cosine[i, j] + room)
+                near = near - a.radius[level + 1][i + k] - b.radius[level + 1][theirs[j]] <= reach + MARGIN
+                out.append((level + 1, i[near] + k, theirs[j[near]]))
     small = np.flatnonzero(~large)
     place = ragged(np.zeros(len(small), int), pairs[small])
     owner = np.repeat(small, pairs[small])

@@ -57,3 +57,17 @@ def test_vectors_against_all_pairs(spark):
     assert [got[i]["component_id"] for i in range(len(x))] == roots.tolist()
     assert all((got[i]["n_links"], got[i]["component_id"]) == (0, i) for i, _ in odd)
     assert [(got[i]["n_links"], got[i]["component_id"]) for i, _ in short] == [(1, 910), (1, 910)]
+
+
+def test_pairs_at_the_threshold_are_decided_in_double_precision():
+    rng = np.random.default_rng(5)
+    x = np.linalg.qr(rng.normal(size=(400, 2, 64)).transpose(0, 2, 1))[0]
+    # Partners lie closer to the least cosine than single precision can tell.
+    cosine = 0.95 + np.linspace(-1e-9, 1e-9, 400)
+    y = cosine[:, None] * x[..., 0] + np.sqrt(1 - cosine**2)[:, None] * x[..., 1]
+    one, other = embeddings.CoverTree(x[..., 0]), embeddings.CoverTree(y)
+    want = (one.x @ other.x.T >= 0.95).sum(1)
+    assert 150 < want.sum() < 250
+    ones = np.ones(400)
+    found = embeddings.link_blocks(one, other, ones, ones, 0.95)[0]
+    assert np.rint(found).astype(int).tolist() == want.tolist()
