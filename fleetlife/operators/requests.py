@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.operators.buckets import bucket_means
 from fleetlife.operators.features import BUNDLE, scoring_features
+from fleetlife.operators.periods import period_bucket_means
 from fleetlife.operators.windows import latest_matrix, latest_rows
 
 
@@ -84,9 +84,8 @@ def request_windows(
     known = code_books.select(*BUNDLE, "device").distinct()
     pairs = request_pairs(requests.where(F.col("route") == F.lit("predict"))).join(known, [*BUNDLE, "device"])
     meas = events.where(F.col("kind") == F.lit("meas"))
-    rows = events_in_period(meas, pairs, BUNDLE)
     keys = ["request_id", *BUNDLE, "device"]
-    means = bucket_means(rows, keys, width_s)
+    means = period_bucket_means(meas, pairs, keys, width_s)
     scaled = scoring_features(means, code_books, scalers, keys)
     return latest_matrix(latest_rows(scaled, keys, size), keys)
 
